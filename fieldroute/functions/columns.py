@@ -130,13 +130,13 @@ def round_half_up_long(x: ColumnOrName) -> Column:
 def coordinate(c: ColumnOrName) -> Column:
     """Typed coordinate text to a double: trimmed, comma to dot; non-numbers are null."""
     text = F.translate(F.trim(_c(c)), ",", ".")
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.cast("double"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.cast("double"))
 
 
 def strict_coordinate(c: ColumnOrName) -> Column:
     """Coordinate text (trimmed, dot decimal only) to a double; 'NaN' stays NaN, other text is null."""
     text = F.trim(_c(c))
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.cast("double")) \
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), text.cast("double")) \
         .when(text.rlike(r"^[+-]?(NaN|nan)$"), F.lit(float("nan")))
 
 

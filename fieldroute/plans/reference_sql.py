@@ -135,3 +135,99 @@ SELECT substr(tax_id, 1, 8) AS root, count(*) AS stores, count(DISTINCT customer
        list_sort(list(DISTINCT rep_id)) AS reps, CAST(sum(revenue_12m) AS DECIMAL(38,2)) AS revenue_12m
 FROM portfolio WHERE regexp_full_match(tax_id, '[0-9]{14}')
 GROUP BY root HAVING count(*) >= 2"""
+
+_MIX = _ITEMS + f""",
+active AS (
+  SELECT DISTINCT customer_id, store_id FROM items
+  WHERE order_date BETWEEN {AS_OF} - INTERVAL 120 DAY AND {AS_OF}),
+mix_items AS (
+  SELECT i.* FROM items i JOIN active a ON a.customer_id = i.customer_id AND a.store_id = i.store_id),
+pdesc AS (
+  SELECT trim(product_id) AS product_id, coalesce(min(trim(description)), '') AS description
+  FROM product_master WHERE trim(deleted) = '' AND trim(branch) = '' GROUP BY 1),
+mix_sums AS (
+  SELECT customer_id, store_id, product_id, sum(amount) AS value, CAST(sum(amount) * 100 AS HUGEINT) AS vc,
+         CAST(sum(quantity) * 100 AS HUGEINT) AS qc, count(DISTINCT order_id) AS order_count
+  FROM mix_items GROUP BY customer_id, store_id, product_id),
+mix AS (
+  SELECT m.customer_id, m.store_id, m.product_id, coalesce(d.description, '') AS description,
+         CAST(CAST(sign(vc) * ((2 * abs(vc) + 12) // 24) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(14,2)) AS monthly_value,
+         CAST(CAST(sign(qc) * ((2 * abs(qc) + 12) // 24) AS DECIMAL(20,0)) * 0.01 AS DECIMAL(14,2))
+           AS monthly_quantity,
+         m.order_count,
+         CAST(row_number() OVER (PARTITION BY m.customer_id, m.store_id ORDER BY m.value DESC, m.product_id)
+              AS INTEGER) AS rank,
+         m.value
+  FROM mix_sums m LEFT JOIN pdesc d ON d.product_id = m.product_id)"""
+
+_MIX_PORTFOLIO = _PORTFOLIO + _MIX[len(_ITEMS):]
+
+CUSTOMER_PRODUCT_MIX_SQL = "WITH " + _MIX + "\nSELECT * EXCLUDE (value) FROM mix"
+
+PORTFOLIO_PRODUCT_RECONCILIATION_SQL = "WITH " + _MIX_PORTFOLIO + """,
+pk AS (SELECT customer_id, store_id, max(revenue_12m) AS revenue_12m FROM portfolio GROUP BY ALL),
+ms AS (SELECT customer_id, store_id, CAST(sum(value) AS DECIMAL(28,2)) AS product_total,
+              CAST(sum(monthly_value) * 12 AS DECIMAL(28,2)) AS rounded_total, count(*) AS product_count
+       FROM mix GROUP BY ALL)
+SELECT pk.customer_id, pk.store_id, pk.revenue_12m, coalesce(ms.product_total, 0) AS product_total,
+       coalesce(ms.rounded_total, 0) AS rounded_total,
+       CAST(pk.revenue_12m - coalesce(ms.product_total, 0) AS DECIMAL(29,2)) AS difference,
+       CAST(coalesce(ms.rounded_total, 0) - pk.revenue_12m AS DECIMAL(29,2)) AS rounding_gap,
+       coalesce(ms.product_count, 0) AS product_count
+FROM pk LEFT JOIN ms USING (customer_id, store_id)"""
+
+PRODUCT_PENETRATION_BY_TERRITORY_SQL = "WITH " + _MIX_PORTFOLIO + """,
+pt AS (SELECT DISTINCT customer_id, store_id, territory FROM portfolio),
+sz AS (SELECT territory, count(*) AS n FROM pt GROUP BY ALL)
+SELECT pt.territory, mix.product_id, count(DISTINCT (mix.customer_id, mix.store_id)) AS buyers,
+       CAST(sum(mix.monthly_value) AS DECIMAL(24,2)) AS monthly_value,
+       count(DISTINCT (mix.customer_id, mix.store_id)) / max(sz.n) AS share
+FROM mix JOIN pt USING (customer_id, store_id) JOIN sz USING (territory)
+GROUP BY pt.territory, mix.product_id"""
+
+UNKNOWN_PRODUCTS_IN_SALES_SQL = "WITH " + _ITEMS + """,
+pm AS (SELECT trim(product_id) AS product_id, bool_or(trim(deleted) = '' AND trim(branch) = '') AS has_live
+       FROM product_master GROUP BY 1)
+SELECT i.product_id, CASE WHEN pm.product_id IS NULL THEN 'missing' ELSE 'deleted' END AS status,
+       count(*) AS lines, count(DISTINCT (i.customer_id, i.store_id)) AS customers,
+       CAST(sum(i.amount) AS DECIMAL(28,2)) AS amount
+FROM items i LEFT JOIN pm ON pm.product_id = i.product_id
+WHERE pm.has_live IS NULL OR NOT pm.has_live
+GROUP BY i.product_id, status"""
+
+ORDER_DATE_AUDIT_SQL = f"""
+SELECT recno, trim(branch) AS branch, trim(order_id) AS order_id, order_date,
+       CASE WHEN coalesce(trim(order_date), '') = '' THEN 'blank'
+            WHEN NOT regexp_full_match(trim(order_date), '[0-9]{{8}}') THEN 'malformed'
+            WHEN try_strptime(trim(order_date), '%Y%m%d') IS NULL THEN 'invalid'
+            WHEN CAST(try_strptime(trim(order_date), '%Y%m%d') AS DATE) > {AS_OF} THEN 'future' END AS reason,
+       coalesce(trim(deleted), '') = '' AS live
+FROM order_headers WHERE reason IS NOT NULL"""
+
+ORPHAN_ORDER_LINES_SQL = """
+SELECT l.recno, trim(l.branch) AS branch, trim(l.order_id) AS order_id, trim(l.product_id) AS product_id, l.amount,
+       coalesce(trim(l.invoice_id), '') <> '' AS invoiced, coalesce(trim(l.deleted), '') <> '' AS deleted
+FROM order_lines l
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h
+                  WHERE trim(h.branch) = trim(l.branch) AND trim(h.order_id) = trim(l.order_id))"""
+
+CROSS_BRANCH_ORDER_IDS_SQL = """
+SELECT trim(order_id) AS order_id, list_sort(list(DISTINCT trim(branch))) AS branches, count(*) AS header_rows,
+       count(*) FILTER (WHERE coalesce(trim(deleted), '') = '') AS live_rows,
+       list_sort(list(DISTINCT concat_ws('_', customer_id, store_id))) AS customers
+FROM order_headers GROUP BY 1 HAVING count(*) > 1"""
+
+LATE_ORDER_ROWS_SQL = """
+WITH h AS (
+  SELECT recno, trim(order_id) AS order_id, trim(customer_id) AS customer_id, trim(store_id) AS store_id,
+         CAST(try_strptime(trim(order_date), '%Y%m%d') AS DATE) AS order_date, row_stamp
+  FROM order_headers
+  WHERE trim(deleted) = '' AND trim(branch) = '01' AND regexp_full_match(trim(order_date), '[0-9]{8}'))
+SELECT *, CAST(date_diff('day', order_date, CAST(row_stamp AS DATE)) AS INTEGER) AS delay_days
+FROM h WHERE order_date IS NOT NULL AND date_diff('day', order_date, CAST(row_stamp AS DATE)) >= 7"""
+
+DUPLICATE_CUSTOMER_RECORDS_SQL = """
+SELECT trim(customer_id) AS customer_id, trim(store_id) AS store_id, count(*) AS rows,
+       count(*) FILTER (WHERE coalesce(trim(deleted), '') = '' AND coalesce(trim(branch), '') = '') AS live_rows,
+       list_sort(list(DISTINCT trim(branch))) AS branches, list_sort(list(DISTINCT trim(name))) AS names
+FROM customer_master GROUP BY 1, 2 HAVING count(*) > 1"""
