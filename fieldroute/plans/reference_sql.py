@@ -231,3 +231,50 @@ SELECT trim(customer_id) AS customer_id, trim(store_id) AS store_id, count(*) AS
        count(*) FILTER (WHERE coalesce(trim(deleted), '') = '' AND coalesce(trim(branch), '') = '') AS live_rows,
        list_sort(list(DISTINCT trim(branch))) AS branches, list_sort(list(DISTINCT trim(name))) AS names
 FROM customer_master GROUP BY 1, 2 HAVING count(*) > 1"""
+
+_VISITS = r"""
+vraw AS (
+  SELECT sheet, coalesce(trim(customer_id), '') AS customer_id, coalesce(trim(store_id), '') AS s0, visit_type,
+         trim(check_in) AS ci, trim(check_out) AS co,
+         row_number() OVER (PARTITION BY sheet, rep_name, visit_date, check_in, check_out, visit_type, notes,
+                                         customer_id, store_id) AS copy_no
+  FROM visit_log),
+vstore AS (
+  SELECT *, CASE WHEN contains(s0, '.')
+                 THEN coalesce(CAST(CAST(round_even(TRY_CAST(s0 AS DOUBLE), 0) AS BIGINT) AS VARCHAR), s0)
+                 ELSE s0 END AS s1
+  FROM vraw),
+vtime AS (
+  SELECT sheet, customer_id, CASE WHEN length(s1) >= 4 THEN s1 ELSE lpad(s1, 4, '0') END AS store_id, visit_type,
+         coalesce(try_strptime(ci, '%d/%m/%Y %H:%M'), try_strptime(ci, '%Y-%m-%d %H:%M:%S'),
+                  CASE WHEN regexp_full_match(ci, '[0-9]+(\.[0-9]+)?')
+                       THEN TIMESTAMP '1899-12-30' + to_seconds(CAST(round(CAST(ci AS DECIMAL(20,9)) * 86400) AS BIGINT))
+                  END) AS check_in,
+         coalesce(try_strptime(co, '%d/%m/%Y %H:%M'), try_strptime(co, '%Y-%m-%d %H:%M:%S'),
+                  CASE WHEN regexp_full_match(co, '[0-9]+(\.[0-9]+)?')
+                       THEN TIMESTAMP '1899-12-30' + to_seconds(CAST(round(CAST(co AS DECIMAL(20,9)) * 86400) AS BIGINT))
+                  END) AS check_out, copy_no
+  FROM vstore),
+ingested AS (
+  SELECT sheet, customer_id, store_id, visit_type, check_in, check_out,
+         (epoch_us(check_out) - epoch_us(check_in)) / 60e6 AS minutes,
+         CASE WHEN NOT starts_with(upper(coalesce(visit_type, '')), 'VISITA') THEN 'not_visit'
+              WHEN customer_id = '' THEN 'no_customer'
+              WHEN check_in IS NULL OR check_out IS NULL THEN 'bad_time'
+              WHEN NOT ((epoch_us(check_out) - epoch_us(check_in)) / 60e6 BETWEEN 5 AND 180) THEN 'out_of_range'
+              ELSE 'ok' END AS status, copy_no
+  FROM vtime)"""
+
+VISIT_LOG_INGEST_SQL = "WITH " + _VISITS + "\nSELECT * FROM ingested"
+
+CUSTOMER_SERVICE_TIME_SQL = "WITH " + _PORTFOLIO + "," + _VISITS + """,
+keys AS (SELECT DISTINCT customer_id || '_' || store_id AS customer_key FROM portfolio)
+SELECT customer_id || '_' || store_id AS customer_key, CAST(round_even(avg(minutes), 0) AS INTEGER) AS minutes,
+       count(*) AS visit_count
+FROM ingested WHERE status = 'ok' AND customer_id || '_' || store_id IN (SELECT customer_key FROM keys)
+GROUP BY 1"""
+
+VISIT_QUALITY_REPORT_SQL = "WITH " + _VISITS + """
+SELECT sheet, status, count(*) AS rows, count(*) FILTER (WHERE copy_no > 1) AS duplicate_rows,
+       count(DISTINCT CASE WHEN customer_id <> '' THEN customer_id || '_' || store_id END) AS customers
+FROM ingested GROUP BY sheet, status"""
