@@ -30,7 +30,8 @@ def coordinate_status(lat_text: str, lon_text: str, box: dict | None = None) ->
     return lat, lon, status
 
 
-def customer_points(snapshot: DataFrame, box: dict | None = None, keep_dropped: bool = False) -> DataFrame:
+def customer_points(snapshot: DataFrame, box: dict | None = None, keep_dropped: bool = False,
+                    extra: tuple[str, ...] = ()) -> DataFrame:
     """Mappable customers as planner points: parsed coordinates, rounded monthly revenue, class and mix.
 
     Rows whose latitude or longitude is not a dot-decimal number, is NaN or is 0 are
@@ -47,7 +48,7 @@ def customer_points(snapshot: DataFrame, box: dict | None = None, keep_dropped:
         round_half_up_long(F.col("revenue_12m") / F.lit(12)).alias("monthly_revenue"),
         F.col("sales_class").alias("cls"), F.col("avg_mix").cast("double").alias("mix"),
         F.when(F.col("drop_reason").isNull(), in_box(F.col("lat"), F.col("lon"), box)).alias("coordinate_in_range"),
-        "drop_reason", "latitude", "longitude")
+        "drop_reason", "latitude", "longitude", *extra)
     return out if keep_dropped else out.filter(F.col("drop_reason").isNull())
 
 

@@ -134,8 +134,8 @@ def excluded_portfolio_rows(headers: DataFrame, lines: DataFrame, customers: Dat
                                                  F.col("_f.r").alias("reason"))
 
 
-def portfolio_snapshot(portfolio: DataFrame, generated_at) -> DataFrame:
-    """The 17 published columns with cleaned text, stamped with the refresh time."""
+def portfolio_snapshot(portfolio: DataFrame, generated_at, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The 17 published columns with cleaned text, stamped with the refresh time (plus ``extra`` columns)."""
     return portfolio.select(
         "rep_id", *KEY, single_quotes("name").alias("name"), "city",
         F.translate("latitude", ",", ".").alias("latitude"), F.translate("longitude", ",", ".").alias("longitude"),
@@ -145,7 +145,7 @@ def portfolio_snapshot(portfolio: DataFrame, generated_at) -> DataFrame:
         F.coalesce("revenue_12m", F.lit(0).cast("decimal(28,2)")).alias("revenue_12m"),
         F.coalesce("order_count", F.lit(0).cast("long")).alias("order_count"),
         "last_order", "last_visit", "visit_count",
-        F.lit(generated_at).cast("timestamp_ntz").alias("generated_at"))
+        F.lit(generated_at).cast("timestamp_ntz").alias("generated_at"), *extra)
 
 
 def rep_directory(portfolio: DataFrame) -> DataFrame:

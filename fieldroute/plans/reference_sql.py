@@ -278,3 +278,115 @@ VISIT_QUALITY_REPORT_SQL = "WITH " + _VISITS + """
 SELECT sheet, status, count(*) AS rows, count(*) FILTER (WHERE copy_no > 1) AS duplicate_rows,
        count(DISTINCT CASE WHEN customer_id <> '' THEN customer_id || '_' || store_id END) AS customers
 FROM ingested GROUP BY sheet, status"""
+
+_POINTS = _PORTFOLIO + r""",
+snap AS (
+  SELECT rep_id, customer_id, store_id, replace(name, '"', '''') AS name, city, replace(latitude, ',', '.') AS latitude,
+         replace(longitude, ',', '.') AS longitude, sales_class, avg_mix, revenue_12m, rank
+  FROM portfolio),
+pts0 AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(trim(latitude), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+              THEN CAST(trim(latitude) AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match(trim(longitude), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+              THEN CAST(trim(longitude) AS DOUBLE) END AS lon
+  FROM snap),
+points AS (
+  SELECT rep_id, customer_id || '_' || store_id AS customer_key, customer_id, store_id, name, city, lat, lon,
+         CAST(floor((CAST(revenue_12m * 100 AS HUGEINT) + 600) / 1200.0) AS BIGINT) AS monthly_revenue,
+         sales_class AS cls, CAST(avg_mix AS DOUBLE) AS mix,
+         (lat BETWEEN -34 AND 6) AND (lon BETWEEN -74 AND -34) AS coordinate_in_range, rank, latitude, longitude
+  FROM pts0 WHERE lat IS NOT NULL AND lon IS NOT NULL AND lat <> 0 AND lon <> 0),
+st AS (
+  SELECT trim(rep_id) AS rep_id, day, position, trim(customer_id) || '_' || trim(store_id) AS customer_key
+  FROM route_stops),
+enriched AS (
+  SELECT st.rep_id, st.day,
+         CAST(row_number() OVER (PARTITION BY st.rep_id, st.day ORDER BY st.position, st.customer_key) AS INTEGER)
+           AS stop_order,
+         p.customer_key, p.name, p.city, p.lat, p.lon, p.monthly_revenue, p.mix, p.cls
+  FROM st JOIN points p ON p.rep_id = st.rep_id AND p.customer_key = st.customer_key),
+directory AS (
+  SELECT rep_id, rep_name, territory, count(*) AS customer_count FROM portfolio GROUP BY ALL),
+homes AS (
+  SELECT d.rep_id, d.territory, CASE WHEN tp.territory IS NOT NULL THEN tp.home_name END AS home_name,
+         CASE WHEN tp.territory IS NOT NULL THEN tp.home_lat ELSE -20.5386 END AS home_lat,
+         CASE WHEN tp.territory IS NOT NULL THEN tp.home_lon ELSE -47.4005 END AS home_lon,
+         tp.territory IS NULL AS home_is_default,
+         CASE WHEN tp.territory IS NOT NULL AND tp.home_name IS NOT NULL
+              THEN tp.home_name || ' (' || d.territory || ')' ELSE d.territory END AS label
+  FROM directory d
+  LEFT JOIN (SELECT trim(territory) AS territory, home_name, home_lat, home_lon FROM territory_profiles
+             WHERE home_lat IS NOT NULL AND home_lon IS NOT NULL) tp ON tp.territory = d.territory),
+bdays AS (
+  SELECT strftime(d, '%Y-%m') AS month, CAST(d AS DATE) AS day,
+         ['Seg', 'Ter', 'Qua', 'Qui', 'Sex'][isodow(d)] || ' ' || CAST(day(d) AS VARCHAR) || '/' || strftime(d, '%m')
+           AS day_label
+  FROM (SELECT unnest(generate_series(DATE '2026-06-01', DATE '2026-08-31', INTERVAL 1 DAY)) AS d)
+  WHERE isodow(d) <= 5 AND CAST(d AS DATE) NOT IN (SELECT day FROM holidays)),
+day_totals AS (
+  SELECT rep_id, day, count(*) AS stops, CAST(sum(monthly_revenue) AS BIGINT) AS revenue FROM enriched GROUP BY ALL),
+month_totals AS (
+  SELECT rep_id, strftime(day, '%Y-%m') AS month, count(DISTINCT day) AS route_days, count(*) AS visits
+  FROM enriched GROUP BY ALL),
+calendar AS (
+  SELECT r.rep_id, b.day, b.day_label, coalesce(t.stops, 0) AS stops, coalesce(t.stops, 0) > 0 AS has_route
+  FROM (SELECT DISTINCT rep_id FROM directory) r CROSS JOIN bdays b
+  LEFT JOIN day_totals t ON t.rep_id = r.rep_id AND t.day = b.day)"""
+
+CUSTOMER_POINTS_SQL = "WITH " + _POINTS + """
+SELECT rep_id, customer_key, name, city, lat, lon, monthly_revenue, cls, mix, coordinate_in_range FROM points"""
+
+ENRICHED_ROUTE_STOPS_SQL = "WITH " + _POINTS + "\nSELECT * FROM enriched"
+
+BUSINESS_DAYS_SQL = "WITH " + _POINTS + "\nSELECT * FROM bdays"
+
+ROUTE_DAY_TOTALS_SQL = "WITH " + _POINTS + "\nSELECT * FROM day_totals"
+
+ROUTE_MONTH_TOTALS_SQL = "WITH " + _POINTS + "\nSELECT * FROM month_totals"
+
+ROUTE_CALENDAR_SQL = "WITH " + _POINTS + "\nSELECT * FROM calendar"
+
+REP_HOME_ASSIGNMENT_SQL = "WITH " + _POINTS + "\nSELECT * FROM homes"
+
+MONTHLY_ROUTE_PLAN_SQL = "WITH " + _POINTS + """
+SELECT c.rep_id, h.label, c.day, c.day_label, c.stops, coalesce(t.revenue, 0) AS revenue,
+       replace(format('{:,}', coalesce(t.revenue, 0)), ',', '.') AS revenue_text,
+       coalesce(m.route_days, 0) AS route_days, coalesce(m.visits, 0) AS visits
+FROM calendar c
+LEFT JOIN day_totals t ON t.rep_id = c.rep_id AND t.day = c.day
+LEFT JOIN month_totals m ON m.rep_id = c.rep_id AND m.month = strftime(c.day, '%Y-%m')
+LEFT JOIN homes h ON h.rep_id = c.rep_id"""
+
+ROUTE_LEGS_SQL = "WITH " + _POINTS + """
+SELECT e.rep_id, e.day, e.stop_order AS leg,
+       lag(e.customer_key) OVER w AS from_key,
+       CASE WHEN e.stop_order = 1 THEN h.home_lat ELSE lag(e.lat) OVER w END AS from_lat,
+       CASE WHEN e.stop_order = 1 THEN h.home_lon ELSE lag(e.lon) OVER w END AS from_lon,
+       e.customer_key AS to_key, e.lat AS to_lat, e.lon AS to_lon
+FROM enriched e LEFT JOIN homes h ON h.rep_id = e.rep_id
+WINDOW w AS (PARTITION BY e.rep_id, e.day ORDER BY e.stop_order)"""
+
+ROUTE_LEG_DISTANCES_SQL = """SELECT rep_id, day, count(*) AS legs, sum(km) AS km, max(km) AS longest_km FROM (
+  SELECT *, 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(to_lat - from_lat) / 2), 2)
+         + cos(radians(from_lat)) * cos(radians(to_lat)) * pow(sin(radians(to_lon - from_lon) / 2), 2)))) AS km
+  FROM (""" + ROUTE_LEGS_SQL + """)) GROUP BY rep_id, day"""
+
+REP_REGIONS_SQL = "WITH " + _POINTS + """,
+lookup AS (SELECT trim(upper(strip_accents(coalesce(region_key, '')))) AS territory_key, min(region) AS region
+           FROM territory_profiles GROUP BY 1)
+SELECT d.rep_id, d.territory, trim(upper(strip_accents(coalesce(d.territory, '')))) AS territory_key, l.region
+FROM directory d LEFT JOIN lookup l ON l.territory_key = trim(upper(strip_accents(coalesce(d.territory, ''))))"""
+
+VISIBLE_TERRITORIES_SQL = REP_REGIONS_SQL.replace("\nSELECT d.rep_id", ",\nrr AS (SELECT d.rep_id", 1) + """)
+SELECT v.viewer_id, v.role, rr.rep_id, rr.territory, rr.region
+FROM viewer_scopes v JOIN rr
+  ON (v.role = 'management')
+  OR (v.role = 'regional' AND v.region = rr.region)
+  OR (v.role = 'rep' AND trim(v.rep_id) = rr.rep_id)"""
+
+TERRITORY_SUMMARY_SQL = VISIBLE_TERRITORIES_SQL.replace(
+    "\nSELECT v.viewer_id, v.role, rr.rep_id", ",\nvis AS (SELECT v.viewer_id, v.role, rr.rep_id", 1) + """)
+SELECT vis.viewer_id, vis.rep_id, vis.territory, d.rep_name, vis.region, coalesce(d.customer_count, 0) AS customer_count,
+       CAST(row_number() OVER (PARTITION BY vis.viewer_id ORDER BY vis.rep_id) AS INTEGER) AS rank
+FROM vis LEFT JOIN directory d ON d.rep_id = vis.rep_id"""
