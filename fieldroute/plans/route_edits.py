@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldroute.operators import route_edits as RE
 from fieldroute.sources.output import mark_current, new_version_dir, scratch_dir, write_parquet
-from fieldroute.sources.tables import Tables
+from fieldroute.sources.tables import Tables, with_fields
 
 
 def _apply(spark: SparkSession, base_dir: str, actions: tuple[str, ...]) -> DataFrame:
@@ -31,7 +31,8 @@ def route_request_apply(spark: SparkSession, base_dir: str, root: str | None = N
     applied = RE.normalized_requests(t.route_requests).select("request_id", "rep_id", "action", "requested_at")
     write_parquet(applied, f"{version}/applied_requests")
     mark_current(spark, root, version)
-    return spark.read.parquet(f"{version}/stops").select(*RE.STOP_COLUMNS)
+    return spark.read.schema(with_fields(RE.STOP_SCHEMA, ("month", "string"))).parquet(f"{version}/stops") \
+        .select(*RE.STOP_COLUMNS)
 
 
 def route_toggle(spark: SparkSession, base_dir: str) -> DataFrame:

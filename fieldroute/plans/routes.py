@@ -155,8 +155,8 @@ def route_store_write(spark: SparkSession, base_dir: str, root: str | None = Non
 def read_routes(spark: SparkSession, root: str, month: str | None = None, rep_id: str | None = None) -> DataFrame:
     """Saved plans of the current version; a month or rep with no plan gives no rows, not an error."""
     from fieldroute.sources.output import current_version
-    from fieldroute.sources.tables import SCHEMAS
-    schema = SCHEMAS["route_stops"].add("month", "string")
+    from fieldroute.sources.tables import SCHEMAS, with_fields
+    schema = with_fields(SCHEMAS["route_stops"], ("month", "string"))
     version = current_version(spark, root)
     if version is None:
         return spark.createDataFrame([], schema)

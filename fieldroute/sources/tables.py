@@ -97,3 +97,11 @@ def trim_text(df: DataFrame, keep_raw: tuple[str, ...] = ()) -> DataFrame:
         else:
             cols.append(F.col(field.name))
     return df.select(*cols)
+
+
+def with_fields(schema: T.StructType, *fields: tuple[str, T.DataType | str]) -> T.StructType:
+    """A copy of ``schema`` with extra fields appended (``StructType.add`` would change it in place)."""
+    out = T.StructType(list(schema.fields))
+    for name, dtype in fields:
+        out = out.add(name, dtype)
+    return out
