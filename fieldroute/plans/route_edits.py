@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldroute.operators import route_edits as RE
 from fieldroute.sources.output import mark_current, new_version_dir, scratch_dir, write_parquet
@@ -31,7 +32,7 @@ def route_request_apply(spark: SparkSession, base_dir: str, root: str | None = N
     applied = RE.normalized_requests(t.route_requests).select("request_id", "rep_id", "action", "requested_at")
     write_parquet(applied, f"{version}/applied_requests")
     mark_current(spark, root, version)
-    return spark.read.schema(with_fields(RE.STOP_SCHEMA, ("month", "string"))).parquet(f"{version}/stops") \
+    return spark.read.schema(with_fields(RE.STOP_SCHEMA, ("month", T.StringType()))).parquet(f"{version}/stops") \
         .select(*RE.STOP_COLUMNS)
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldroute import DEFAULT_AS_OF
 from fieldroute.functions.columns import customer_key, month_key
@@ -156,7 +157,7 @@ def read_routes(spark: SparkSession, root: str, month: str | None = None, rep_id
     """Saved plans of the current version; a month or rep with no plan gives no rows, not an error."""
     from fieldroute.sources.output import current_version
     from fieldroute.sources.tables import SCHEMAS, with_fields
-    schema = with_fields(SCHEMAS["route_stops"], ("month", "string"))
+    schema = with_fields(SCHEMAS["route_stops"], ("month", T.StringType()))
     version = current_version(spark, root)
     if version is None:
         return spark.createDataFrame([], schema)

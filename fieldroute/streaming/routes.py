@@ -18,13 +18,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldroute.operators import route_edits as RE
 from fieldroute.sources.output import path_exists
 from fieldroute.sources.tables import SCHEMAS, Tables, with_fields
 from fieldroute.streaming.common import run_available, state_dir, table_glob, table_stream
 
-LOG_SCHEMA = with_fields(SCHEMAS["route_requests"], ("batch_id", "long"))
+LOG_SCHEMA = with_fields(SCHEMAS["route_requests"], ("batch_id", T.LongType()))
 
 
 def _month(day_col: str = "day"):
@@ -79,5 +80,5 @@ def _touched_requests(log: DataFrame, touched: DataFrame) -> DataFrame:
 
 def read_plans(spark: SparkSession, plans_dir: str) -> DataFrame:
     """Stored plans without tombstones, in the plan columns."""
-    schema = with_fields(RE.STOP_SCHEMA, ("month", "string"), ("tombstone", "boolean"))
+    schema = with_fields(RE.STOP_SCHEMA, ("month", T.StringType()), ("tombstone", T.BooleanType()))
     return spark.read.schema(schema).parquet(plans_dir).filter(~F.col("tombstone")).select(*RE.STOP_COLUMNS)
