@@ -1,11 +1,10 @@
 """Route edit requests applied to saved plans, for every rep and day at once.
 
 An edit depends on the state the previous edit left, so requests are applied in
-order; but edits of different (rep, day) lists never interact. The plans and the
-requests are therefore co-grouped by (rep, day) and each group replays its own
-requests in a small pandas function: one group is one rep's day, however large
-the tables grow. A month-wide clear is first expanded, with an equi-join, into a
-clear of each of the rep's days in that month.
+order; but edits of different reps or months never interact. The plans and the
+requests are therefore co-grouped by (rep, month) and each group replays its own
+requests in a small pandas function: one group is one rep's month of plans,
+however large the tables grow.
 """
 
 from __future__ import annotations
@@ -37,24 +36,24 @@ def normalized_requests(requests: DataFrame, actions: tuple[str, ...] = ACTIONS)
     return r.filter(F.col("action").isin(*actions)).dropDuplicates(["request_id"])
 
 
-def _day_requests(requests: DataFrame, stops: DataFrame) -> DataFrame:
-    """Requests keyed by (rep, day); a month clear becomes one clear per rep day of that month."""
-    dated = requests.filter(F.col("action") != "clear_month")
-    months = requests.filter(F.col("action") == "clear_month").drop("day")
-    days = (stops.select("rep_id", "day").unionByName(dated.select("rep_id", "day"))
-            .filter(F.col("day").isNotNull()).distinct()
-            .withColumn("month", F.date_format("day", "yyyy-MM")))
-    expanded = months.join(days, ["rep_id", "month"], "inner").withColumn("action", F.lit("clear_day"))
-    return dated.unionByName(expanded.select(*dated.columns))
+def _month_of(day_col: str = "day"):
+    return F.date_format(day_col, "yyyy-MM")
 
 
 def _replay(key, stops: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
-    rep_id, day = key
-    route = list(zip(*(stops.sort_values("position")[c] for c in ("customer_id", "store_id")))) \
-        if len(stops) else []
+    """Replays one rep's requests of one month over that rep's plans of the month."""
+    rep_id = key[0]
+    plans: dict = {}
+    if len(stops):
+        for day, group in stops.sort_values(["day", "position"]).groupby("day", sort=False):
+            plans[day] = list(zip(group["customer_id"], group["store_id"]))
     if len(requests):
         requests = requests.sort_values(["requested_at", "request_id"], kind="mergesort")
     for r in requests.itertuples(index=False):
+        if r.action == "clear_month":
+            plans.clear()
+            continue
+        route = plans.setdefault(r.day, [])
         n = len(route)
         if r.action == "toggle":
             if r.customer_id is None:
@@ -75,17 +74,18 @@ def _replay(key, stops: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
         elif r.action == "save":
             new = list(zip(list(r.save_customers), list(r.save_stores)))
             if new:
-                route = new
+                plans[r.day] = new
             elif not r.auto_save:
-                route = []
+                plans[r.day] = []
         elif r.action == "clear_day":
-            route = []
-    n = len(route)
+            plans[r.day] = []
+    out = [(day, i + 1, c, s_) for day, route in sorted(plans.items()) for i, (c, s_) in enumerate(route)]
+    n = len(out)
     return pd.DataFrame({"rep_id": pd.Series([rep_id] * n, dtype=object),
-                         "day": pd.Series([day] * n, dtype=object),
-                         "position": pd.Series(range(1, n + 1), dtype="int32"),
-                         "customer_id": pd.Series([s[0] for s in route], dtype=object),
-                         "store_id": pd.Series([s[1] for s in route], dtype=object)})
+                         "day": pd.Series([o[0] for o in out], dtype=object),
+                         "position": pd.Series([o[1] for o in out], dtype="int32"),
+                         "customer_id": pd.Series([o[2] for o in out], dtype=object),
+                         "store_id": pd.Series([o[3] for o in out], dtype=object)})
 
 
 def apply_requests(stops: DataFrame, requests: DataFrame, actions: tuple[str, ...] = ACTIONS) -> DataFrame:
@@ -93,8 +93,12 @@ def apply_requests(stops: DataFrame, requests: DataFrame, actions: tuple[str, ..
 
     Requests are applied in ``requested_at`` order, ties by request id, each id
     once. Positions are renumbered 1.. after every edit; empty days have no rows.
+    Plans and requests are co-grouped by (rep, month): a month clear then stays
+    inside its group, and each group is one rep's month of plans.
     """
     s = stops.select(F.trim("rep_id").alias("rep_id"), "day", "position", F.trim("customer_id").alias("customer_id"),
-                     F.trim("store_id").alias("store_id"))
-    r = _day_requests(normalized_requests(requests, actions), s)
-    return s.groupBy("rep_id", "day").cogroup(r.groupBy("rep_id", "day")).applyInPandas(_replay, STOP_SCHEMA)
+                     F.trim("store_id").alias("store_id")).withColumn("month", _month_of())
+    r = normalized_requests(requests, actions)
+    r = r.withColumn("month", F.coalesce(_month_of(), F.col("month")))
+    out_schema = STOP_SCHEMA
+    return s.groupBy("rep_id", "month").cogroup(r.groupBy("rep_id", "month")).applyInPandas(_replay, out_schema)

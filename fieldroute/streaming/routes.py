@@ -34,7 +34,7 @@ def _month(day_col: str = "day"):
 
 def _request_months(requests: DataFrame) -> DataFrame:
     return requests.select(F.trim("rep_id").alias("rep_id"),
-                           F.coalesce(F.trim("month"), _month()).alias("month")).distinct()
+                           F.coalesce(_month(), F.trim("month")).alias("month")).distinct()
 
 
 def route_request_stream(spark: SparkSession, base_dir: str, state: str | None = None,
@@ -73,7 +73,7 @@ def route_request_stream(spark: SparkSession, base_dir: str, state: str | None =
 
 
 def _touched_requests(log: DataFrame, touched: DataFrame) -> DataFrame:
-    keyed = log.withColumn("_rep", F.trim("rep_id")).withColumn("_m", F.coalesce(F.trim("month"), _month()))
+    keyed = log.withColumn("_rep", F.trim("rep_id")).withColumn("_m", F.coalesce(_month(), F.trim("month")))
     t = touched.select(F.col("rep_id").alias("_rep"), F.col("month").alias("_m"))
     return keyed.join(t, ["_rep", "_m"], "left_semi").drop("_rep", "_m")
 
