@@ -114,16 +114,19 @@ def portfolio_changes_between_dates(spark: SparkSession, base_dir: str, as_of_be
 
 
 def rep_selection(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, rep_id: str | None = None,
-                  territory: str | None = "SETOR JACAJAFE") -> DataFrame:
+                  territory: str | None = None) -> DataFrame:
     """The planner opening one rep: select by code, or by territory name ignoring case and
-    surrounding blanks (lowest code when several match), and list that rep's portfolio."""
+    surrounding blanks (lowest code when several match), and list that rep's portfolio.
+    With neither given, the rep with the lowest code is opened, as the planner does first."""
     p = build_portfolio(Tables(spark, base_dir), as_of)
     reps = P.rep_directory(p)
     if rep_id is not None:
         chosen = reps.filter(F.col("rep_id") == F.lit(rep_id.strip()))
-    else:
-        wanted = F.upper(F.trim(F.lit(territory or "")))
+    elif territory is not None:
+        wanted = F.upper(F.trim(F.lit(territory)))
         chosen = reps.filter(F.upper(F.trim("territory")) == wanted)
+    else:
+        chosen = reps
     chosen = chosen.agg(F.min("rep_id").alias("rep_id"))
     return (p.join(chosen, "rep_id", "left_semi")
             .select("rep_id", "territory", *KEY, "monthly_revenue", "rank"))
