@@ -9,7 +9,10 @@ however large the tables grow.
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +56,8 @@ def _replay(key, stops: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
         if r.action == "clear_month":
             plans.clear()
             continue
+        if r.day is None or pd.isna(r.day):
+            continue  # a day-level edit without a day has nothing to act on
         route = plans.setdefault(r.day, [])
         n = len(route)
         if r.action == "toggle":
@@ -102,3 +107,8 @@ def apply_requests(stops: DataFrame, requests: DataFrame, actions: tuple[str, ..
     r = r.withColumn("month", F.coalesce(_month_of(), F.col("month")))
     out_schema = STOP_SCHEMA
     return s.groupBy("rep_id", "month").cogroup(r.groupBy("rep_id", "month")).applyInPandas(_replay, out_schema)
+
+
+# The pandas functions above run on executors; ship them by value so executors do not
+# need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -33,3 +33,9 @@ def sf_dir():
 @pytest.fixture(scope="session")
 def small_dir():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """Small tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")

@@ -27,6 +27,8 @@ def list_model(stops, requests, actions):
             for key in [k for k in plans if k[0] == rep and k[1].strftime("%Y-%m") == month]:
                 plans[key] = []
             continue
+        if r["day"] is None:
+            continue
         route = plans.setdefault((rep, r["day"]), [])
         n = len(route)
         if action == "toggle" and r["customer_id"] is not None:
@@ -66,10 +68,12 @@ def test_single_action_jobs_match_list_model(spark, sf_dir, name):
     assert got == list_model(stops, requests, CASES[name])
 
 
-def test_all_requests_match_list_model(spark, sf_dir, tmp_path):
-    stops = pq.read_table(f"{sf_dir}/route_stops.parquet").to_pylist()
-    requests = pq.read_table(f"{sf_dir}/route_requests.parquet").to_pylist()
-    got = sorted(tuple(r) for r in route_edits.route_request_apply(spark, sf_dir, str(tmp_path)).collect())
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_all_requests_match_list_model(spark, request, which, tmp_path):
+    base = request.getfixturevalue(which)
+    stops = pq.read_table(f"{base}/route_stops.parquet").to_pylist()
+    requests = pq.read_table(f"{base}/route_requests.parquet").to_pylist()
+    got = sorted(tuple(r) for r in route_edits.route_request_apply(spark, base, str(tmp_path)).collect())
     want = list_model(stops, requests, ("toggle", "remove", "move", "save", "clear_day", "clear_month"))
     assert got == want
 
