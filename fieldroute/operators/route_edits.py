@@ -61,8 +61,8 @@ def _replay(key, stops: pd.DataFrame, requests: pd.DataFrame) -> pd.DataFrame:
         route = plans.setdefault(r.day, [])
         n = len(route)
         if r.action == "toggle":
-            if r.customer_id is None:
-                continue
+            if r.customer_id is None or r.store_id is None:
+                continue  # a customer is the (code, store) pair; half a key names no one
             stop = (r.customer_id, r.store_id)
             if stop in route:
                 route.pop(route.index(stop))

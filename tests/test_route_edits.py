@@ -31,7 +31,7 @@ def list_model(stops, requests, actions):
             continue
         route = plans.setdefault((rep, r["day"]), [])
         n = len(route)
-        if action == "toggle" and r["customer_id"] is not None:
+        if action == "toggle" and r["customer_id"] is not None and r["store_id"] is not None:
             stop = (r["customer_id"].strip(), r["store_id"].strip())
             if stop in route:
                 route.remove(stop)
