@@ -390,3 +390,211 @@ TERRITORY_SUMMARY_SQL = VISIBLE_TERRITORIES_SQL.replace(
 SELECT vis.viewer_id, vis.rep_id, vis.territory, d.rep_name, vis.region, coalesce(d.customer_count, 0) AS customer_count,
        CAST(row_number() OVER (PARTITION BY vis.viewer_id ORDER BY vis.rep_id) AS INTEGER) AS rank
 FROM vis LEFT JOIN directory d ON d.rep_id = vis.rep_id"""
+
+EXCLUDED_PORTFOLIO_ROWS_SQL = "WITH " + _PORTFOLIO + """,
+cand AS (
+  SELECT o.customer_id, o.store_id, o.rep_id,
+         CASE WHEN c.customer_id IS NULL THEN 1
+              WHEN r.rep_id IS NULL THEN 2
+              WHEN coalesce(c.blocked, '1') = '1' THEN 3
+              WHEN coalesce(c.latitude, '') IN ('', '0') OR coalesce(c.longitude, '') IN ('', '0') THEN 4
+              WHEN EXISTS (SELECT 1 FROM xc WHERE xc.customer_id = o.customer_id AND xc.store_id = o.store_id) THEN 5
+              WHEN coalesce(r.territory, '') = '' THEN 6
+              WHEN r.territory IN (SELECT territory FROM xt) THEN 7 END AS code
+  FROM owners o
+  LEFT JOIN c ON c.customer_id = o.customer_id AND c.store_id = o.store_id
+  LEFT JOIN r ON r.rep_id = o.rep_id)
+SELECT customer_id, store_id, rep_id,
+       ['no_customer', 'no_rep', 'blocked', 'no_coordinates', 'excluded_customer', 'no_territory',
+        'excluded_territory'][min(code)] AS reason
+FROM cand GROUP BY customer_id, store_id, rep_id HAVING bool_and(code IS NOT NULL)"""
+
+PORTFOLIO_SNAPSHOT_SQL = "WITH " + _PORTFOLIO + """
+SELECT rep_id, customer_id, store_id, replace(name, '"', '''') AS name, city, replace(latitude, ',', '.') AS latitude,
+       replace(longitude, ',', '.') AS longitude, sales_class, customer_type, tax_id, monthly_revenue, avg_mix,
+       revenue_12m, order_count, last_order, last_visit, visit_count, TIMESTAMP '2026-07-20 06:00:00' AS generated_at
+FROM portfolio"""
+
+REP_SELECTION_SQL = "WITH " + _PORTFOLIO + """
+SELECT rep_id, territory, customer_id, store_id, monthly_revenue, rank
+FROM portfolio WHERE rep_id = (SELECT min(rep_id) FROM portfolio)"""
+
+_MONTH_ENDS = """
+month_ends AS (
+  SELECT strftime(m, '%Y-%m') AS month, CAST(m + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS e
+  FROM (SELECT unnest(generate_series(DATE '2025-07-01', DATE '2026-07-01', INTERVAL 1 MONTH)) AS m)),
+all_totals AS (
+  SELECT customer_id, store_id, order_id, rep_id, max(order_date) AS order_date
+  FROM all_items GROUP BY customer_id, store_id, order_id, rep_id)"""
+
+MONTHLY_OWNER_HISTORY_SQL = "WITH " + _ITEMS + "," + _MONTH_ENDS + """,
+ranked AS (
+  SELECT me.month, t.customer_id, t.store_id, t.rep_id, t.order_id, t.order_date,
+         row_number() OVER (PARTITION BY me.month, t.customer_id, t.store_id
+                            ORDER BY t.order_date DESC, t.order_id DESC, t.rep_id DESC) AS rn
+  FROM month_ends me JOIN all_totals t ON t.order_date BETWEEN me.e - INTERVAL 120 DAY AND me.e),
+own AS (SELECT * FROM ranked WHERE rn = 1)
+SELECT o.month, o.customer_id, o.store_id, o.rep_id, o.order_id, o.order_date,
+       CASE WHEN p.rep_id IS NULL THEN NULL ELSE p.rep_id <> o.rep_id END AS changed
+FROM own o
+LEFT JOIN own p ON p.customer_id = o.customer_id AND p.store_id = o.store_id
+  AND p.month = strftime(CAST(o.month || '-01' AS DATE) - INTERVAL 1 MONTH, '%Y-%m') AND p.month >= '2025-08'
+WHERE o.month >= '2025-08'"""
+
+NEW_AND_LAPSED_CUSTOMERS_SQL = "WITH " + _ITEMS + "," + _MONTH_ENDS + """,
+act AS (
+  SELECT DISTINCT me.month, i.customer_id, i.store_id
+  FROM month_ends me JOIN all_items i ON i.order_date BETWEEN me.e - INTERVAL 120 DAY AND me.e),
+prev AS (
+  SELECT strftime(CAST(month || '-01' AS DATE) + INTERVAL 1 MONTH, '%Y-%m') AS month, customer_id, store_id FROM act)
+SELECT month, customer_id, store_id, 'new' AS status FROM (
+  SELECT * FROM act WHERE month >= '2025-08' EXCEPT SELECT * FROM prev)
+UNION ALL
+SELECT month, customer_id, store_id, 'lapsed' AS status FROM (
+  SELECT * FROM prev WHERE month <= '2026-07' EXCEPT SELECT * FROM act)"""
+
+COORDINATE_QUALITY_SQL = r"""
+WITH c AS (
+  SELECT recno, trim(customer_id) AS customer_id, trim(store_id) AS store_id, latitude AS raw_lat, longitude AS raw_lon,
+         trim(latitude) AS lt, trim(longitude) AS ln,
+         replace(trim(latitude), ',', '.') AS lt2, replace(trim(longitude), ',', '.') AS ln2
+  FROM customer_master WHERE trim(deleted) = '' AND trim(branch) = ''),
+p AS (
+  SELECT *, CASE WHEN regexp_full_match(lt2, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(lt2 AS DOUBLE) END AS lat,
+            CASE WHEN regexp_full_match(ln2, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)') THEN CAST(ln2 AS DOUBLE) END AS lon
+  FROM c)
+SELECT recno, customer_id, store_id, lat, lon,
+       CASE WHEN coalesce(lt, '') = '' OR coalesce(ln, '') = '' THEN 'blank'
+            WHEN lt = '0' OR ln = '0' THEN 'zero'
+            WHEN lat IS NULL OR lon IS NULL THEN 'unparsed'
+            WHEN lat = 0 OR lon = 0 THEN 'zero_value'
+            WHEN NOT (lat BETWEEN -34 AND 6 AND lon BETWEEN -74 AND -34) THEN 'out_of_range'
+            WHEN contains(raw_lat, ',') OR contains(raw_lon, ',') THEN 'comma'
+            ELSE 'ok' END AS status
+FROM p"""
+
+UNMAPPABLE_CUSTOMERS_SQL = "WITH " + _POINTS + """
+SELECT rep_id, customer_id, store_id, latitude, longitude,
+       CASE WHEN lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon) THEN 'unparsed'
+            WHEN lat = 0 OR lon = 0 THEN 'zero'
+            ELSE 'out_of_range' END AS reason
+FROM pts0
+WHERE lat IS NULL OR lon IS NULL OR isnan(lat) OR isnan(lon) OR lat = 0 OR lon = 0
+   OR NOT (lat BETWEEN -34 AND 6 AND lon BETWEEN -74 AND -34)"""
+
+_VISIT_STATS = "WITH " + _POINTS + "," + _VISITS + """,
+vis AS (
+  SELECT DISTINCT customer_id || '_' || store_id AS customer_key, check_in, CAST(check_in AS DATE) AS visit_day
+  FROM ingested
+  WHERE status NOT IN ('not_visit', 'no_customer') AND check_in IS NOT NULL
+    AND CAST(check_in AS DATE) <= DATE '2026-07-20'),
+stats AS (
+  SELECT p.customer_id, p.store_id, p.rep_id, p.monthly_revenue, max(v.visit_day) AS last_visit,
+         count(DISTINCT v.check_in) FILTER (WHERE v.visit_day >= DATE '2026-07-20' - INTERVAL {days} DAY) AS visit_count
+  FROM portfolio p LEFT JOIN vis v ON v.customer_key = p.customer_id || '_' || p.store_id
+  GROUP BY p.customer_id, p.store_id, p.rep_id, p.monthly_revenue)"""
+
+PORTFOLIO_VISIT_STATS_SQL = _VISIT_STATS.replace("{days}", "120") + """
+SELECT customer_id, store_id, rep_id, last_visit, visit_count FROM stats"""
+
+UNVISITED_ACTIVE_CUSTOMERS_SQL = _VISIT_STATS.replace("{days}", "120") + """
+SELECT rep_id, customer_id, store_id, last_visit,
+       CAST(date_diff('day', last_visit, DATE '2026-07-20') AS INTEGER) AS days_since, monthly_revenue,
+       CAST(row_number() OVER (PARTITION BY rep_id ORDER BY monthly_revenue DESC, customer_id, store_id) AS INTEGER)
+         AS rank
+FROM stats WHERE last_visit IS NULL OR last_visit < DATE '2026-07-20' - INTERVAL 60 DAY"""
+
+_SERVICE = "WITH " + _POINTS + "," + _VISITS + """,
+service AS (
+  SELECT customer_id || '_' || store_id AS customer_key, CAST(round_even(avg(minutes), 0) AS INTEGER) AS minutes
+  FROM ingested
+  WHERE status = 'ok' AND customer_id || '_' || store_id IN (SELECT customer_id || '_' || store_id FROM portfolio)
+  GROUP BY 1)"""
+
+SERVICE_TIME_BY_REP_SQL = _SERVICE + """
+SELECT p.rep_id, count(*) AS customers, count(s.minutes) AS timed, count(s.minutes) / count(*) AS coverage,
+       avg(CAST(s.minutes AS DOUBLE)) AS mean_minutes, CAST(sum(s.minutes) AS BIGINT) AS total_minutes
+FROM portfolio p LEFT JOIN service s ON s.customer_key = p.customer_id || '_' || p.store_id
+GROUP BY p.rep_id"""
+
+ROUTE_DAY_WORKLOAD_SQL = _SERVICE + """
+SELECT e.rep_id, e.day, count(*) AS stops, count(s.minutes) AS timed_stops,
+       CAST(coalesce(sum(s.minutes), 0) AS BIGINT) AS service_minutes
+FROM enriched e LEFT JOIN service s ON s.customer_key = e.customer_key
+GROUP BY e.rep_id, e.day"""
+
+ROUTE_PLAN_ADHERENCE_SQL = "WITH " + _POINTS + "," + _VISITS + """,
+per_day AS (
+  SELECT customer_id || '_' || store_id AS customer_key, CAST(check_in AS DATE) AS day, count(*) AS visits,
+         sum(minutes) AS minutes
+  FROM ingested WHERE status = 'ok' GROUP BY 1, 2)
+SELECT e.rep_id, e.day, e.stop_order, e.customer_key, coalesce(v.visits, 0) > 0 AS visited,
+       coalesce(v.visits, 0) AS visits, v.minutes
+FROM enriched e LEFT JOIN per_day v ON v.customer_key = e.customer_key AND v.day = e.day"""
+
+ROUTE_COVERAGE_SQL = "WITH " + _POINTS + """,
+per_key AS (
+  SELECT rep_id, strftime(day, '%Y-%m') AS month, customer_key, count(DISTINCT day) AS days
+  FROM enriched GROUP BY ALL),
+sizes AS (SELECT rep_id, count(*) AS portfolio FROM portfolio GROUP BY rep_id)
+SELECT k.rep_id, k.month, coalesce(s.portfolio, 0) AS portfolio, count(*) AS planned,
+       count(*) FILTER (WHERE k.days > 1) AS repeated, count(*) / coalesce(s.portfolio, 0) AS share
+FROM per_key k LEFT JOIN sizes s ON s.rep_id = k.rep_id
+GROUP BY k.rep_id, k.month, s.portfolio"""
+
+DRAFT_MONTH_PLAN_SQL = "WITH " + _POINTS + """,
+aug AS (
+  SELECT CAST(d AS DATE) AS day, row_number() OVER (ORDER BY d) AS day_no
+  FROM (SELECT unnest(generate_series(DATE '2026-08-01', DATE '2026-08-31', INTERVAL 1 DAY)) AS d)
+  WHERE isodow(d) <= 5 AND CAST(d AS DATE) NOT IN (SELECT day FROM holidays)),
+n AS (SELECT count(*) AS d FROM aug),
+numbered AS (
+  SELECT rep_id, customer_id, store_id,
+         row_number() OVER (PARTITION BY rep_id ORDER BY rank, customer_id, store_id) AS r
+  FROM points)
+SELECT p.rep_id, a.day, CAST(ceil(p.r / n.d) AS INTEGER) AS position, p.customer_id, p.store_id
+FROM numbered p CROSS JOIN n JOIN aug a ON a.day_no = ((p.r - 1) % n.d) + 1"""
+
+TERRITORY_KEY_COLLISIONS_SQL = """
+WITH names AS (
+  SELECT DISTINCT name FROM (
+    SELECT trim(territory) AS name FROM rep_master WHERE trim(deleted) = '' AND trim(branch) = ''
+    UNION ALL SELECT trim(territory) FROM territory_profiles
+    UNION ALL SELECT trim(region_key) FROM territory_profiles) WHERE name IS NOT NULL),
+keyed AS (SELECT name, trim(upper(strip_accents(name))) AS territory_key FROM names),
+groups AS (SELECT territory_key, list_sort(list(name)) AS names FROM keyed GROUP BY 1 HAVING count(*) >= 2),
+regions AS (
+  SELECT trim(upper(strip_accents(coalesce(region_key, '')))) AS territory_key, list_sort(list(DISTINCT region)) AS regions
+  FROM territory_profiles WHERE region IS NOT NULL GROUP BY 1)
+SELECT g.territory_key, g.names, coalesce(r.regions, []) AS regions
+FROM groups g LEFT JOIN regions r USING (territory_key)"""
+
+ERP_EXTRACT_INGEST_SQL = r"""
+WITH hk AS (SELECT DISTINCT trim(branch) AS branch, trim(order_id) AS order_id FROM order_headers),
+cm AS (SELECT trim(customer_id) AS a, trim(store_id) AS b, count(*) AS n FROM customer_master
+       WHERE trim(deleted) = '' AND trim(branch) = '' GROUP BY 1, 2),
+rm AS (SELECT trim(rep_id) AS a, count(*) AS n FROM rep_master WHERE trim(deleted) = '' AND trim(branch) = '' GROUP BY 1),
+pm AS (SELECT trim(product_id) AS a, count(*) AS n FROM product_master
+       WHERE trim(deleted) = '' AND trim(branch) = '' GROUP BY 1)
+SELECT 'order_headers' AS table_name, count(*) AS rows_read,
+       count(*) FILTER (WHERE trim(deleted) = '' AND trim(branch) = '01') AS rows_live,
+       count(*) FILTER (WHERE NOT coalesce(regexp_full_match(trim(order_date), '[0-9]{8}')
+                                           AND try_strptime(trim(order_date), '%Y%m%d') IS NOT NULL, false))
+         AS rows_invalid
+FROM order_headers
+UNION ALL
+SELECT 'order_lines', count(*), count(*) FILTER (WHERE trim(l.deleted) = '' AND trim(l.branch) = '01'),
+       count(*) FILTER (WHERE hk.order_id IS NULL)
+FROM order_lines l LEFT JOIN hk ON hk.branch = trim(l.branch) AND hk.order_id = trim(l.order_id)
+UNION ALL
+SELECT 'customer_master', count(*), count(*) FILTER (WHERE trim(deleted) = '' AND trim(branch) = ''),
+       count(*) FILTER (WHERE trim(deleted) = '' AND trim(branch) = '' AND cm.n > 1)
+FROM customer_master LEFT JOIN cm ON cm.a = trim(customer_id) AND cm.b = trim(store_id)
+UNION ALL
+SELECT 'rep_master', count(*), count(*) FILTER (WHERE trim(deleted) = '' AND trim(branch) = ''),
+       count(*) FILTER (WHERE trim(deleted) = '' AND trim(branch) = '' AND rm.n > 1)
+FROM rep_master LEFT JOIN rm ON rm.a = trim(rep_id)
+UNION ALL
+SELECT 'product_master', count(*), count(*) FILTER (WHERE trim(deleted) = '' AND trim(branch) = ''),
+       count(*) FILTER (WHERE trim(deleted) = '' AND trim(branch) = '' AND pm.n > 1)
+FROM product_master LEFT JOIN pm ON pm.a = trim(product_id)"""
