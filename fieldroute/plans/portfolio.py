@@ -11,6 +11,7 @@ from fieldroute import DEFAULT_AS_OF
 from fieldroute.operators import orders as O
 from fieldroute.operators import portfolio as P
 from fieldroute.operators.ranking import rank_within
+from fieldroute.session import checkpoint_root
 from fieldroute.sources.tables import Tables
 
 KEY = O.KEY
@@ -22,6 +23,17 @@ def build_portfolio(t: Tables, as_of=DEFAULT_AS_OF, ranked: bool = True) -> Data
                                 t.routing_exclusions, as_of, ranked=ranked)
 
 
+def shared_portfolio(t: Tables, as_of=DEFAULT_AS_OF, ranked: bool = False) -> DataFrame:
+    """The portfolio computed once and checkpointed to the session's shared checkpoint folder.
+
+    Jobs that read the portfolio through several branches (points, homes, calendars,
+    keys) use this copy, so the order aggregation behind it runs once per job
+    instead of once per branch. It holds one row per owned customer.
+    """
+    checkpoint_root(t.spark)
+    return build_portfolio(t, as_of, ranked=ranked).checkpoint(eager=True)
+
+
 def customer_portfolio(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Active customers with owning rep, master data and 12-month worth, ranked within each rep."""
     return build_portfolio(Tables(spark, base_dir), as_of)

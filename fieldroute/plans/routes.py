@@ -16,29 +16,51 @@ from fieldroute.operators import routes as RT
 from fieldroute.operators import territories as TR
 from fieldroute.operators import visits as V
 from fieldroute.operators.ranking import rank_within
-from fieldroute.plans.portfolio import DEFAULT_GENERATED_AT, build_portfolio
+from fieldroute.plans.portfolio import DEFAULT_GENERATED_AT, build_portfolio, shared_portfolio
 from fieldroute.sources.output import mark_current, new_version_dir, scratch_dir, write_parquet
-from fieldroute.sources.snapshots import write_snapshot
+from fieldroute.sources.snapshots import read_snapshot, write_snapshot
 from fieldroute.sources.tables import Tables
 
 DEFAULT_MONTHS = ["2026-06", "2026-07", "2026-08"]
 DEFAULT_EXPORTED_AT = dt.datetime(2026, 7, 20, 18, 30, 0)
 
 
+class RouteInputs:
+    """The portfolio-derived inputs of the route jobs, built from one shared portfolio."""
+
+    def __init__(self, t: Tables, as_of, box: dict | None = None, ranked: bool = False):
+        self.t, self.as_of, self.box = t, as_of, box
+        self.portfolio = shared_portfolio(t, as_of, ranked=ranked)
+        self.ranked = ranked
+
+    def points(self, keep_dropped: bool = False) -> DataFrame:
+        extra = ("rank",) if self.ranked else ()
+        snap = P.portfolio_snapshot(self.portfolio, DEFAULT_GENERATED_AT, extra=extra)
+        if self.ranked:
+            return CO.customer_points(snap.withColumnRenamed("rank", "_rank"), self.box, keep_dropped,
+                                      extra=("_rank",))
+        return CO.customer_points(snap, self.box, keep_dropped)
+
+    def directory(self) -> DataFrame:
+        return P.rep_directory(self.portfolio)
+
+    def enriched(self) -> DataFrame:
+        return RT.enrich_stops(self.t.route_stops, self.points())
+
+    def homes(self) -> DataFrame:
+        return TR.rep_home_assignment(self.directory(), self.t.territory_profiles)
+
+
 def points(t: Tables, as_of, box: dict | None = None, keep_dropped: bool = False, ranked: bool = False) -> DataFrame:
-    port = build_portfolio(t, as_of, ranked=ranked)
-    snap = P.portfolio_snapshot(port, DEFAULT_GENERATED_AT, extra=("rank",) if ranked else ())
-    if ranked:
-        return CO.customer_points(snap.withColumnRenamed("rank", "_rank"), box, keep_dropped, extra=("_rank",))
-    return CO.customer_points(snap, box, keep_dropped)
+    return RouteInputs(t, as_of, box, ranked).points(keep_dropped)
 
 
 def enriched(t: Tables, as_of) -> DataFrame:
-    return RT.enrich_stops(t.route_stops, points(t, as_of))
+    return RouteInputs(t, as_of).enriched()
 
 
 def homes(t: Tables, as_of) -> DataFrame:
-    return TR.rep_home_assignment(P.rep_directory(build_portfolio(t, as_of, ranked=False)), t.territory_profiles)
+    return RouteInputs(t, as_of).homes()
 
 
 def customer_points(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, box: dict | None = None) -> DataFrame:
@@ -74,33 +96,32 @@ def route_month_totals(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
     return RT.month_totals(enriched(Tables(spark, base_dir), as_of))
 
 
-def _calendar(t: Tables, as_of, months) -> DataFrame:
-    reps = P.rep_directory(build_portfolio(t, as_of, ranked=False))
-    return RT.route_calendar(reps, months or DEFAULT_MONTHS, t.holidays, enriched(t, as_of))
+def _calendar(inputs: RouteInputs, months) -> DataFrame:
+    return RT.route_calendar(inputs.directory(), months or DEFAULT_MONTHS, inputs.t.holidays, inputs.enriched())
 
 
 def route_calendar(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, months: list[str] | None = None) -> DataFrame:
     """Every business day for every published rep with its stop count."""
-    return _calendar(Tables(spark, base_dir), as_of, months)
+    return _calendar(RouteInputs(Tables(spark, base_dir), as_of), months)
 
 
 def monthly_route_plan(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
                        months: list[str] | None = None) -> DataFrame:
     """Each rep's business days with stops, day revenue and month totals."""
-    t = Tables(spark, base_dir)
-    return RT.monthly_route_plan(_calendar(t, as_of, months), enriched(t, as_of), homes(t, as_of))
+    inputs = RouteInputs(Tables(spark, base_dir), as_of)
+    return RT.monthly_route_plan(_calendar(inputs, months), inputs.enriched(), inputs.homes())
 
 
 def route_legs(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Consecutive legs of each route day from the rep's home, without a return leg."""
-    t = Tables(spark, base_dir)
-    return RT.route_legs(enriched(t, as_of), homes(t, as_of))
+    inputs = RouteInputs(Tables(spark, base_dir), as_of)
+    return RT.route_legs(inputs.enriched(), inputs.homes())
 
 
 def route_leg_distances(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Great-circle length of each route day and of its longest leg."""
-    t = Tables(spark, base_dir)
-    return RT.leg_distances(RT.route_legs(enriched(t, as_of), homes(t, as_of)))
+    inputs = RouteInputs(Tables(spark, base_dir), as_of)
+    return RT.leg_distances(RT.route_legs(inputs.enriched(), inputs.homes()))
 
 
 def route_sheet_labels(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -111,18 +132,18 @@ def route_sheet_labels(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
 def route_export(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, exported_at=DEFAULT_EXPORTED_AT,
                  out_dir: str | None = None) -> DataFrame:
     """One export document per rep and month, written as JSON (one document per line)."""
-    t = Tables(spark, base_dir)
-    docs = RT.export_documents(enriched(t, as_of), homes(t, as_of), exported_at)
+    inputs = RouteInputs(Tables(spark, base_dir), as_of)
+    docs = RT.export_documents(inputs.enriched(), inputs.homes(), exported_at)
     out = out_dir or scratch_dir(spark, "route_export")
     write_snapshot(docs, f"{out}/documents")
-    return docs
+    return read_snapshot(spark, f"{out}/documents", docs.schema)
 
 
 def route_coverage(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per rep and month: how much of the portfolio is planned and how much is planned twice."""
-    t = Tables(spark, base_dir)
-    sizes = build_portfolio(t, as_of, ranked=False).groupBy("rep_id").agg(F.count(F.lit(1)).alias("portfolio"))
-    return RT.coverage(enriched(t, as_of), sizes)
+    inputs = RouteInputs(Tables(spark, base_dir), as_of)
+    sizes = inputs.portfolio.groupBy("rep_id").agg(F.count(F.lit(1)).alias("portfolio"))
+    return RT.coverage(inputs.enriched(), sizes)
 
 
 def draft_month_plan(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, month: str = "2026-08") -> DataFrame:
@@ -184,9 +205,9 @@ def route_plan_adherence(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF
 def route_day_workload(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per rep and planned day: stops and their total expected service minutes."""
     t = Tables(spark, base_dir)
-    port = build_portfolio(t, as_of, ranked=False)
-    keys = port.select(customer_key().alias("customer_key")).distinct()
+    inputs = RouteInputs(t, as_of)
+    keys = inputs.portfolio.select(customer_key().alias("customer_key")).distinct()
     times = V.service_time(V.usable_visits(V.ingest_visits(t.visit_log)).join(keys, "customer_key", "left_semi"))
-    j = enriched(t, as_of).join(times.select("customer_key", "minutes"), "customer_key", "left")
+    j = inputs.enriched().join(times.select("customer_key", "minutes"), "customer_key", "left")
     return j.groupBy("rep_id", "day").agg(F.count(F.lit(1)).alias("stops"), F.count("minutes").alias("timed_stops"),
                                           F.coalesce(F.sum("minutes"), F.lit(0)).cast("long").alias("service_minutes"))
