@@ -153,7 +153,7 @@ def draft_month_plan(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, mo
     numbered = rank_within(pts.select("rep_id", "customer_id", "store_id", "_rank"), ["rep_id"],
                            [F.col("_rank"), F.col("customer_id"), F.col("store_id")], name="r")
     days = RT.business_days(spark, [month], t.holidays)
-    month_days = days.select(F.row_number().over(Window.orderBy("day")).alias("day_no"), "day")
+    month_days = days.select(F.row_number().over(Window.partitionBy("month").orderBy("day")).alias("day_no"), "day")
     return RT.draft_month_plan(numbered, month_days)
 
 

@@ -53,7 +53,7 @@ def read_visit_sheets(spark: SparkSession, paths: list[str]) -> DataFrame:
     width = 17
     schema = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(width)])
     df = spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(paths)
-    sheet = F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.csv)?$", 1)
+    sheet = F.url_decode(F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.csv)?$", 1))
     cols = {"sheet": sheet, "rep_name": F.lit(None).cast("string"), "visit_date": F.lit(None).cast("string"),
             "check_in": F.col("c6"), "check_out": F.col("c7"), "visit_type": F.col("c8"),
             "notes": F.lit(None).cast("string"), "customer_id": F.col("c15"), "store_id": F.col("c16")}
