@@ -67,8 +67,8 @@ def owner_revenue_split(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
     own = F.col("rep_id") == F.col("owner")
     zero = F.lit(0).cast("decimal(28,2)")
     return (joined.groupBy(*KEY, "owner")
-            .agg(F.coalesce(F.sum(F.when(own, F.col("value"))), zero).alias("own_revenue"),
-                 F.coalesce(F.sum(F.when(~own, F.col("value"))), zero).alias("other_revenue"),
+            .agg(F.coalesce(F.sum(F.when(own, F.col("value"))), zero).cast("decimal(28,2)").alias("own_revenue"),
+                 F.coalesce(F.sum(F.when(~own, F.col("value"))), zero).cast("decimal(28,2)").alias("other_revenue"),
                  F.count_distinct(F.when(~own, F.col("rep_id"))).alias("other_reps"))
             .select(*KEY, F.col("owner").alias("rep_id"), "own_revenue", "other_revenue", "other_reps"))
 
