@@ -105,3 +105,16 @@ def new_and_lapsed_customers(spark: SparkSession, base_dir: str, months: list[st
     flags = now.unionByName(before).groupBy("month", *KEY).agg(F.max("now").alias("now"), F.max("before").alias("before"))
     return flags.filter(F.col("now") != F.col("before")).select(
         "month", *KEY, F.when(F.col("now") == 1, "new").otherwise("lapsed").alias("status"))
+
+
+def rep_month_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per selling rep and calendar month over the whole history: invoiced revenue, orders, distinct
+    buying customers and distinct products, the sales side of each rep's month (blank rep included)."""
+    t = Tables(spark, base_dir)
+    items = O.order_items(t.order_headers, t.order_lines, as_of=None)
+    return (items.withColumn("month", F.date_format("order_date", "yyyy-MM"))
+            .groupBy("rep_id", "month")
+            .agg(F.sum("amount").cast("decimal(28,2)").alias("revenue"),
+                 F.count_distinct("order_id").alias("orders"),
+                 F.count_distinct(*KEY).alias("customers"),
+                 F.count_distinct("product_id").alias("products")))

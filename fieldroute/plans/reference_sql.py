@@ -598,3 +598,9 @@ UNION ALL
 SELECT 'product_master', count(*), count(*) FILTER (WHERE trim(deleted) = '' AND trim(branch) = ''),
        count(*) FILTER (WHERE trim(deleted) = '' AND trim(branch) = '' AND pm.n > 1)
 FROM product_master LEFT JOIN pm ON pm.a = trim(product_id)"""
+
+REP_MONTH_SALES_SQL = "WITH " + _ITEMS + """
+SELECT rep_id, strftime(order_date, '%Y-%m') AS month, CAST(sum(amount) AS DECIMAL(28,2)) AS revenue,
+       count(DISTINCT order_id) AS orders, count(DISTINCT (customer_id, store_id)) AS customers,
+       count(DISTINCT product_id) AS products
+FROM all_items GROUP BY rep_id, month"""
