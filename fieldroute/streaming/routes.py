@@ -4,7 +4,8 @@ Each micro-batch:
 
 1. drops request ids already in the request log (redeliveries), comparing only
    with batches before this one so a replayed batch is not mistaken for its own
-   copy, and writes its new requests to the log under its batch id;
+   copy, and writes its new requests to the log under its batch id, partitioned
+   by month so later batches read only the months they touch;
 2. finds the (rep, month) plans its requests touch;
 3. recomputes only those plans by replaying the starting plans plus every logged
    request of those plans in requested order, which gives the same state in
@@ -25,7 +26,7 @@ from fieldroute.sources.output import path_exists
 from fieldroute.sources.tables import SCHEMAS, Tables, with_fields
 from fieldroute.streaming.common import run_available, state_dir, table_glob, table_stream
 
-LOG_SCHEMA = with_fields(SCHEMAS["route_requests"], ("batch_id", T.LongType()))
+LOG_SCHEMA = with_fields(SCHEMAS["route_requests"], ("batch_id", T.LongType()), ("log_month", T.StringType()))
 
 
 def _month(day_col: str = "day"):
@@ -51,11 +52,24 @@ def route_request_stream(spark: SparkSession, base_dir: str, state: str | None =
         if path_exists(spark, log_dir):
             earlier = spark.read.schema(LOG_SCHEMA).parquet(log_dir).filter(F.col("batch_id") < batch_id)
             fresh = fresh.join(earlier.select("request_id"), "request_id", "left_anti")
-        fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
-            .parquet(f"{log_dir}/batch_id={batch_id}")
-        log = spark.read.schema(LOG_SCHEMA).parquet(log_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        touched = _request_months(spark.read.schema(LOG_SCHEMA).parquet(f"{log_dir}/batch_id={batch_id}"))
-        start = initial.withColumn("month", _month()).join(touched, ["rep_id", "month"], "left_semi").drop("month")
+        (fresh.withColumn("log_month", F.coalesce(_month(), F.trim("month")))
+         .write.mode("overwrite").partitionBy("log_month").parquet(f"{log_dir}/batch_id={batch_id}"))
+        this_batch = spark.read.schema(LOG_SCHEMA).parquet(f"{log_dir}/batch_id={batch_id}")
+        touched = _request_months(this_batch)
+        # The months one batch touches are few; naming them lets the scans below skip all other months.
+        months = sorted(r[0] for r in touched.select("month").distinct().collect() if r[0] is not None)
+        if not months:
+            return
+        log = (spark.read.schema(LOG_SCHEMA).parquet(log_dir)
+               .filter(F.col("log_month").isin(months) & (F.col("batch_id") <= batch_id))
+               .drop("batch_id", "log_month"))
+        day_ranges = [F.col("day").between(F.lit(f"{m}-01").cast("date"), F.last_day(F.lit(f"{m}-01").cast("date")))
+                      for m in months]
+        in_months = day_ranges[0]
+        for r in day_ranges[1:]:
+            in_months = in_months | r
+        start = initial.filter(in_months).withColumn("month", _month()) \
+            .join(touched, ["rep_id", "month"], "left_semi").drop("month")
         logged = _touched_requests(log, touched)
         state_rows = RE.apply_requests(start, logged).withColumn("month", _month()).withColumn("tombstone", F.lit(False))
         tombstones = touched.join(state_rows.select("rep_id", "month").distinct(), ["rep_id", "month"], "left_anti") \
