@@ -63,6 +63,12 @@ def order_items(headers: DataFrame, lines: DataFrame, as_of=None, months: int |
     if as_of is not None:
         start, end = window_bounds(as_of, months=months)
         h = h.filter(F.col("order_day").between(start, end))
+        if "order_month" in headers.columns:
+            # Headers laid out by order month: name the months of the window so whole folders are skipped.
+            end_day = as_date(as_of)
+            total = end_day.year * 12 + end_day.month - 1 - (months or 0)
+            first = f"{total // 12:04d}-{total % 12 + 1:02d}"
+            h = h.filter(F.col("order_month").between(first, end_day.strftime("%Y-%m")))
     h = h.select(F.col("recno").alias("header_recno"), "branch", "order_id", *KEY, "rep_id",
                  F.col("order_day").alias("order_date"))
     ln = invoiced_lines(lines).select(F.col("recno").alias("line_recno"), "branch", "order_id", "product_id",

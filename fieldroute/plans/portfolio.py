@@ -34,9 +34,12 @@ def shared_portfolio(t: Tables, as_of=DEFAULT_AS_OF, ranked: bool = False) -> Da
     return build_portfolio(t, as_of, ranked=ranked).checkpoint(eager=True)
 
 
-def customer_portfolio(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Active customers with owning rep, master data and 12-month worth, ranked within each rep."""
-    return build_portfolio(Tables(spark, base_dir), as_of)
+def customer_portfolio(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, erp_dir: str | None = None) -> DataFrame:
+    """Active customers with owning rep, master data and 12-month worth, ranked within each rep.
+
+    ``erp_dir`` points at normalized ERP tables (see ``erp_extract_ingest``) to read them pruned.
+    """
+    return build_portfolio(Tables(spark, base_dir, erp_dir), as_of)
 
 
 def portfolio_snapshot(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,

@@ -26,7 +26,7 @@ class EmptyPortfolioError(RuntimeError):
 
 
 def refresh(spark: SparkSession, base_dir: str, root: str, as_of=DEFAULT_AS_OF,
-            generated_at=DEFAULT_GENERATED_AT) -> dict[str, str]:
+            generated_at=DEFAULT_GENERATED_AT, erp_dir: str | None = None) -> dict[str, str]:
     """Builds the three snapshots from one as_of and publishes them as one new version.
 
     The portfolio is checkpointed once (to the session's checkpoint folder) so the
@@ -34,7 +34,7 @@ def refresh(spark: SparkSession, base_dir: str, root: str, as_of=DEFAULT_AS_OF,
     before anything is written; the version pointer moves only after all three
     writes succeed, so readers keep the previous version on any failure.
     """
-    t = Tables(spark, base_dir)
+    t = Tables(spark, base_dir, erp_dir)
     portfolio = P.customer_portfolio(t.order_headers, t.order_lines, t.customer_master, t.rep_master,
                                      t.routing_exclusions, as_of, ranked=False).checkpoint(eager=True)
     if portfolio.isEmpty():
@@ -58,10 +58,10 @@ def refresh(spark: SparkSession, base_dir: str, root: str, as_of=DEFAULT_AS_OF,
 
 
 def daily_refresh(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, generated_at=DEFAULT_GENERATED_AT,
-                  root: str | None = None) -> DataFrame:
+                  root: str | None = None, erp_dir: str | None = None) -> DataFrame:
     """Runs the refresh and reports each published output's row count, read back from the files."""
     root = root or scratch_dir(spark, "published")
-    paths = refresh(spark, base_dir, root, as_of, generated_at)
+    paths = refresh(spark, base_dir, root, as_of, generated_at, erp_dir)
     day = F.lit(as_date(as_of))
     counts = [spark.read.text(paths[name]).agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("row_count"),
                                                day.alias("as_of"))

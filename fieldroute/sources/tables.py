@@ -65,20 +65,43 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath))
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One input table from ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    """One input table from ``base_dir`` with its declared schema.
+
+    A table is ``<name>.parquet`` (a file or folder of parts), or a ``<name>`` folder as
+    written by ``erp_extract_ingest``: partitioned by branch (and order month), so a
+    filter on those columns skips whole folders. Extra columns of such a folder
+    (the partition columns, ``live``, ``reason``) are read along.
+    """
+    path = table_path(base_dir, name)
+    if _exists(spark, path):
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    folder = f"{base_dir.rstrip('/')}/{name}"
+    extra = [T.StructField("order_month", T.StringType(), True)] if name == "order_headers" else []
+    return spark.read.schema(T.StructType(list(SCHEMAS[name].fields) + extra)).parquet(folder)
 
 
 class Tables:
-    """Lazy access to the input tables of one folder; nothing is read until an action."""
+    """Lazy access to the input tables of one folder; nothing is read until an action.
+
+    ``erp_dir``, when given, is where the five ERP tables are read from instead,
+    typically the ``normalized`` output of ``erp_extract_ingest``.
+    """
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, erp_dir: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
+        self.erp_dir = erp_dir
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        folder = self.erp_dir if (self.erp_dir and name in ERP_TABLES) else self.base_dir
+        return read_table(self.spark, folder, name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:

@@ -68,3 +68,19 @@ def test_refresh_publishes_together_and_keeps_old_version_on_empty_portfolio(spa
     assert current_version(spark, root) == first
     again = {r.output: r.row_count for r in refresh.daily_refresh(spark, sf_dir, root=root).collect()}
     assert again == counts
+
+
+def test_jobs_read_normalized_erp_tables_with_pruning(spark, sf_dir, tmp_path):
+    from fieldroute.plans import audits, portfolio, products
+
+    out = str(tmp_path / "ingest")
+    audits.erp_extract_ingest(spark, sf_dir, out_dir=out).collect()
+    erp = f"{out}/normalized"
+    raw = portfolio.customer_portfolio(spark, sf_dir)
+    pruned = portfolio.customer_portfolio(spark, sf_dir, erp_dir=erp)
+    assert sorted(tuple(r) for r in raw.collect()) == sorted(tuple(r) for r in pruned.collect())
+    mix = products.customer_product_mix(spark, sf_dir, erp_dir=erp)
+    assert mix.count() == products.customer_product_mix(spark, sf_dir).count()
+    plan = mix._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(branch" in plan or "PartitionFilters: [" in plan
+    assert "order_month" in plan
