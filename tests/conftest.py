@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from fieldroute.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1; tests need TEST_DATA_DIR set."""
@@ -19,6 +17,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from fieldroute.session import build_session
+
     s = build_session("local[4]", app="fieldroute-tests", shuffle_partitions=4)
     s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s

@@ -41,6 +41,7 @@ def test_snapshot_json_round_trip_keeps_decimals_and_escapes_text(spark, tmp_pat
 
 def test_javascript_wrapped_array(spark, tmp_path):
     path = tmp_path / "clientes.js"
+    # A made-up two-customer snapshot in the wrapped form.
     path.write_text('window.CLIENTES = [{"id": "1_0001", "fat": 10.5}, {"id": "2_0001", "fat": 3}];\n')
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("fat", T.DoubleType())])
     rows = read_js_array(spark, str(path), schema).collect()

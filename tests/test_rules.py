@@ -98,6 +98,7 @@ def test_exclusion_reasons_in_order(spark):
 def test_visit_rules(spark):
     schema = "sheet string, rep_name string, visit_date string, check_in string, check_out string, " \
              "visit_type string, notes string, customer_id string, store_id string"
+    # Made-up workbook rows covering each status and cell shape.
     rows = [("S", "R", "", "02/06/2025 09:00", "02/06/2025 09:05", "visita comercial", "", "00000001", "1.0"),
             ("S", "R", "", "2/6/2025 9:00", "2/6/2025 12:00", "VISITA", "", "00000001", "1"),
             ("S", "R", "", "2025-06-02 09:00:00", "2025-06-02 12:00:30", "VISITA", "", "00000001", "0001"),
