@@ -116,6 +116,11 @@ def monthly_average(total: ColumnOrName, scale: int = 2, precision: int = 14) ->
     return F.round(_c(total) / F.lit(MONTHS_IN_YEAR), scale).cast(f"decimal({precision},{scale})")
 
 
+def number_or_zero(c: ColumnOrName, dtype: str) -> Column:
+    """The value as ``dtype``, with null (or text that does not parse) as 0."""
+    return F.coalesce(_c(c).try_cast(dtype), F.lit(0).cast(dtype))
+
+
 def exact_mean(total: ColumnOrName, count: ColumnOrName, scale: int, precision: int) -> Column:
     """Decimal mean of integers rounded half away from zero (no double arithmetic)."""
     return F.round(_c(total).cast("decimal(20,0)") / _c(count).cast("decimal(20,0)"), scale) \

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldroute.functions.columns import clean_text, customer_key, is_blank, single_quotes, territory_slug
+from fieldroute.functions.columns import (clean_text, customer_key, is_blank, number_or_zero, single_quotes,
+                                          territory_slug)
 from fieldroute.operators.orders import KEY, METRIC_COLUMNS, invoiced_order_items, metrics_and_owner, order_totals
 from fieldroute.operators.ranking import rank_within
 from fieldroute.sources.tables import MASTER_BRANCH, trim_text
@@ -140,10 +141,10 @@ def portfolio_snapshot(portfolio: DataFrame, generated_at, extra: tuple[str, ...
         "rep_id", *KEY, single_quotes("name").alias("name"), "city",
         F.translate("latitude", ",", ".").alias("latitude"), F.translate("longitude", ",", ".").alias("longitude"),
         "sales_class", "customer_type", "tax_id",
-        F.coalesce("monthly_revenue", F.lit(0).cast("decimal(14,2)")).alias("monthly_revenue"),
-        F.coalesce("avg_mix", F.lit(0).cast("decimal(8,1)")).alias("avg_mix"),
-        F.coalesce("revenue_12m", F.lit(0).cast("decimal(28,2)")).alias("revenue_12m"),
-        F.coalesce("order_count", F.lit(0).cast("long")).alias("order_count"),
+        number_or_zero("monthly_revenue", "decimal(14,2)").alias("monthly_revenue"),
+        number_or_zero("avg_mix", "decimal(8,1)").alias("avg_mix"),
+        number_or_zero("revenue_12m", "decimal(28,2)").alias("revenue_12m"),
+        number_or_zero("order_count", "long").alias("order_count"),
         "last_order", "last_visit", "visit_count",
         F.lit(generated_at).cast("timestamp_ntz").alias("generated_at"), *extra)
 

@@ -128,3 +128,19 @@ def with_fields(schema: T.StructType, *fields: tuple[str, T.DataType | str]) ->
     for name, dtype in fields:
         out = out.add(name, dtype)
     return out
+
+
+def read_erp_jdbc(spark: SparkSession, url: str, table: str, name: str, lower_recno: int, upper_recno: int,
+                  partitions: int, properties: dict | None = None) -> DataFrame:
+    """Reads one ERP table straight from its database into the declared schema.
+
+    The read is split into ``partitions`` parallel range queries on the ERP record
+    number, so no single connection pulls the whole table. Column names and types
+    are then aligned with :data:`SCHEMAS` so every job runs on it unchanged.
+    """
+    df = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+          .option("partitionColumn", "recno").option("lowerBound", lower_recno).option("upperBound", upper_recno)
+          .option("numPartitions", partitions).options(**(properties or {})).load())
+    lowered = {c.lower(): c for c in df.columns}
+    return df.select(*[F.col(lowered[f.name]).cast(f.dataType).alias(f.name) if f.name in lowered
+                       else F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
