@@ -16,10 +16,10 @@ from fieldroute.operators import routes as RT
 from fieldroute.operators import territories as TR
 from fieldroute.operators import visits as V
 from fieldroute.operators.ranking import rank_within
-from fieldroute.plans.portfolio import DEFAULT_GENERATED_AT, build_portfolio, shared_portfolio
-from fieldroute.sources.output import mark_current, new_version_dir, scratch_dir, write_parquet
+from fieldroute.plans.portfolio import DEFAULT_GENERATED_AT, shared_portfolio
+from fieldroute.sources.output import current_version, mark_current, new_version_dir, scratch_dir, write_parquet
 from fieldroute.sources.snapshots import read_snapshot, write_snapshot
-from fieldroute.sources.tables import Tables
+from fieldroute.sources.tables import SCHEMAS, Tables, with_fields
 
 DEFAULT_MONTHS = ["2026-06", "2026-07", "2026-08"]
 DEFAULT_EXPORTED_AT = dt.datetime(2026, 7, 20, 18, 30, 0)
@@ -176,8 +176,6 @@ def route_store_write(spark: SparkSession, base_dir: str, root: str | None = Non
 
 def read_routes(spark: SparkSession, root: str, month: str | None = None, rep_id: str | None = None) -> DataFrame:
     """Saved plans of the current version; a month or rep with no plan gives no rows, not an error."""
-    from fieldroute.sources.output import current_version
-    from fieldroute.sources.tables import SCHEMAS, with_fields
     schema = with_fields(SCHEMAS["route_stops"], ("month", T.StringType()))
     version = current_version(spark, root)
     if version is None:
