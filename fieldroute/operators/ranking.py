@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldroute.session import checkpoint_root
+from fieldroute.session import materialize
 
 _SLICE_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit 33
 
@@ -23,17 +23,15 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[Column],
     per-slice table has at most (groups + partitions) rows.
     """
     sort_cols = [F.col(c) for c in group_cols] + list(order_cols)
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The range partitioner samples its input in a job of its own, so the input is materialized
     # first: the plan that produced it (often a large aggregation) then runs once, not twice.
-    source = df.checkpoint(eager=True)
+    source = materialize(df)
     # The numbered rows are read by two branches below; materializing them once guarantees both see
     # the same range boundaries and the same row ids.
-    ordered = (source.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-               .withColumn("_rid", F.monotonically_increasing_id())
-               .withColumn("_slice", F.shiftright(F.col("_rid"), _SLICE_SHIFT))).checkpoint(eager=True)
+    ordered = materialize(source.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+                          .withColumn("_rid", F.monotonically_increasing_id())
+                          .withColumn("_slice", F.shiftright(F.col("_rid"), _SLICE_SHIFT)))
     slices = ordered.groupBy(*group_cols, "_slice").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

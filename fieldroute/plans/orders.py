@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldroute import DEFAULT_AS_OF
 from fieldroute.operators import orders as O
+from fieldroute.session import materialize
 from fieldroute.sources.tables import Tables
 
 KEY = O.KEY
@@ -69,6 +70,8 @@ def monthly_owner_history(spark: SparkSession, base_dir: str, months: list[str]
     owners = (tagged.groupBy("month", *KEY).agg(F.max(F.struct("order_date", "order_id", "rep_id")).alias("_o"))
               .select("month", *KEY, F.col("_o.rep_id").alias("rep_id"), F.col("_o.order_id").alias("order_id"),
                       F.col("_o.order_date").alias("order_date")))
+    # Read twice below (this month and the month before); materialized so the orders are aggregated once.
+    owners = materialize(owners)
     nxt = {m: n for m, n in zip(months, months[1:])}
     shift = F.create_map(*[x for m, n in nxt.items() for x in (F.lit(m), F.lit(n))]) if nxt else None
     if shift is None:

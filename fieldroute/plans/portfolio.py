@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fieldroute import DEFAULT_AS_OF
 from fieldroute.operators import orders as O
 from fieldroute.operators import portfolio as P
-from fieldroute.session import checkpoint_root
+from fieldroute.session import materialize
 from fieldroute.sources.tables import Tables
 
 KEY = O.KEY
@@ -29,8 +29,7 @@ def shared_portfolio(t: Tables, as_of=DEFAULT_AS_OF, ranked: bool = False) -> Da
     keys) use this copy, so the order aggregation behind it runs once per job
     instead of once per branch. It holds one row per owned customer.
     """
-    checkpoint_root(t.spark)
-    return build_portfolio(t, as_of, ranked=ranked).checkpoint(eager=True)
+    return materialize(build_portfolio(t, as_of, ranked=ranked))
 
 
 def customer_portfolio(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, erp_dir: str | None = None) -> DataFrame:
@@ -92,7 +91,7 @@ def rep_portfolio_kpis(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
 
 def territory_class_breakdown(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per territory and sales class: portfolio customers, cities covered, revenue and share."""
-    p = build_portfolio(Tables(spark, base_dir), as_of, ranked=False)
+    p = shared_portfolio(Tables(spark, base_dir), as_of)
     g = p.groupBy("territory", "sales_class").agg(
         F.count(F.lit(1)).alias("customers"), F.count_distinct("city").alias("cities"),
         F.sum("revenue_12m").cast("decimal(38,2)").alias("revenue_12m"))
@@ -132,7 +131,7 @@ def rep_selection(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, rep_i
     """The planner opening one rep: select by code, or by territory name ignoring case and
     surrounding blanks (lowest code when several match), and list that rep's portfolio.
     With neither given, the rep with the lowest code is opened, as the planner does first."""
-    p = build_portfolio(Tables(spark, base_dir), as_of)
+    p = shared_portfolio(Tables(spark, base_dir), as_of, ranked=True)
     reps = P.rep_directory(p)
     if rep_id is not None:
         chosen = reps.filter(F.col("rep_id") == F.lit(rep_id.strip()))

@@ -11,6 +11,7 @@ from fieldroute.operators import orders as O
 from fieldroute.operators import portfolio as P
 from fieldroute.operators import products as PR
 from fieldroute.plans.portfolio import DEFAULT_GENERATED_AT
+from fieldroute.session import materialize
 from fieldroute.sources.output import mark_current, new_version_dir, scratch_dir
 from fieldroute.sources.snapshots import write_snapshot
 from fieldroute.sources.tables import Tables
@@ -33,8 +34,8 @@ def refresh(spark: SparkSession, base_dir: str, root: str, as_of=DEFAULT_AS_OF,
     writes succeed, so readers keep the previous version on any failure.
     """
     t = Tables(spark, base_dir, erp_dir)
-    portfolio = P.customer_portfolio(t.order_headers, t.order_lines, t.customer_master, t.rep_master,
-                                     t.routing_exclusions, as_of, ranked=False).checkpoint(eager=True)
+    portfolio = materialize(P.customer_portfolio(t.order_headers, t.order_lines, t.customer_master, t.rep_master,
+                                                 t.routing_exclusions, as_of, ranked=False))
     if portfolio.isEmpty():
         raise EmptyPortfolioError(f"empty portfolio for as_of {as_of}; the published version is unchanged")
     stamp = F.lit(generated_at).cast("timestamp_ntz")

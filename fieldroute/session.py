@@ -60,3 +60,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     except Exception:
         pass
     return root.rstrip("/")
+
+
+def materialize(df):
+    """Writes ``df`` once to the shared checkpoint folder and returns a frame reading it back.
+
+    Used where a result feeds several branches or repeated passes, so the plan behind it
+    runs once; it also cuts the lineage, so a lost executor does not re-run that plan.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

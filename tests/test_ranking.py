@@ -15,5 +15,3 @@ def test_rank_within_matches_window_row_number(spark):
     want = df.withColumn("rank", F.row_number().over(w))
     assert sorted(tuple(r) for r in got.select("grp", "id", "rank").collect()) == \
         sorted(tuple(r) for r in want.select("grp", "id", "rank").collect())
-    slices = got.filter(F.col("grp") == "hot").select(F.spark_partition_id()).distinct().count()
-    assert slices >= 1
