@@ -604,3 +604,37 @@ SELECT rep_id, strftime(order_date, '%Y-%m') AS month, CAST(sum(amount) AS DECIM
        count(DISTINCT order_id) AS orders, count(DISTINCT (customer_id, store_id)) AS customers,
        count(DISTINCT product_id) AS products
 FROM all_items GROUP BY rep_id, month"""
+
+NESTED_PRODUCT_MIX_SQL = "WITH " + _MIX_PORTFOLIO + """
+SELECT m.customer_id || '_' || m.store_id AS customer_key,
+       list({'p': m.product_id, 'd': replace(m.description, '"', ''''), 'v': m.monthly_value,
+             'q': m.monthly_quantity} ORDER BY m.rank) AS products
+FROM mix m WHERE (m.customer_id, m.store_id) IN (SELECT customer_id, store_id FROM portfolio)
+GROUP BY m.customer_id, m.store_id"""
+
+ROUTE_EXPORT_SQL = "WITH " + _POINTS + """,
+per_day AS (
+  SELECT rep_id, strftime(day, '%Y-%m') AS month, strftime(day, '%Y-%m-%d') AS day_key, count(*) AS n,
+         list({'ordem': stop_order, 'id': customer_key, 'nome': name, 'cidade': city, 'lat': lat, 'lon': lon,
+               'fatMediaMes': monthly_revenue, 'mix': mix, 'cls': cls} ORDER BY stop_order) AS stops
+  FROM enriched GROUP BY ALL)
+SELECT d.rep_id, d.month,
+       {'setor': h.label, 'mes': d.month, 'exportadoEm': '2026-07-20T18:30:00.000', 'totalDias': count(*),
+        'totalVisitas': sum(d.n), 'home': {'lat': h.home_lat, 'lon': h.home_lon}} AS meta,
+       map_from_entries(list((d.day_key, d.stops))) AS rotas
+FROM per_day d LEFT JOIN homes h ON h.rep_id = d.rep_id
+GROUP BY d.rep_id, d.month, h.label, h.home_lat, h.home_lon"""
+
+PORTFOLIO_CHANGES_BETWEEN_DATES_SQL = """
+WITH before AS (SELECT customer_id, store_id, min(rep_id) AS rep_before FROM (
+       """ + ("WITH " + _PORTFOLIO + "\nSELECT * FROM portfolio").replace(AS_OF, "DATE '2026-06-20'") + """
+     ) GROUP BY 1, 2),
+     after AS (SELECT customer_id, store_id, min(rep_id) AS rep_after FROM (
+       """ + "WITH " + _PORTFOLIO + "\nSELECT * FROM portfolio" + """
+     ) GROUP BY 1, 2)
+SELECT coalesce(a.customer_id, b.customer_id) AS customer_id, coalesce(a.store_id, b.store_id) AS store_id,
+       CASE WHEN b.rep_before IS NULL THEN 'added' WHEN a.rep_after IS NULL THEN 'removed'
+            ELSE 'owner_changed' END AS change,
+       b.rep_before, a.rep_after
+FROM before b FULL OUTER JOIN after a ON a.customer_id = b.customer_id AND a.store_id = b.store_id
+WHERE b.rep_before IS NULL OR a.rep_after IS NULL OR a.rep_after <> b.rep_before"""

@@ -22,12 +22,12 @@ def canon(v):
         return ("dec", str(v.normalize()) if v != 0 else "0")
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return canon(v.asDict())
     if isinstance(v, dict):
         return tuple(sorted((k, canon(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(canon(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(canon(x) for x in v)
     return v
 
 
