@@ -16,7 +16,7 @@ from fieldroute.operators import routes as RT
 from fieldroute.operators import territories as TR
 from fieldroute.operators import visits as V
 from fieldroute.operators.ranking import rank_within
-from fieldroute.plans.portfolio import DEFAULT_GENERATED_AT, shared_portfolio
+from fieldroute.plans.portfolio import DEFAULT_GENERATED_AT, build_portfolio, shared_portfolio
 from fieldroute.sources.output import current_version, mark_current, new_version_dir, scratch_dir, write_parquet
 from fieldroute.sources.snapshots import read_snapshot, write_snapshot
 from fieldroute.sources.tables import SCHEMAS, Tables, with_fields
@@ -26,11 +26,16 @@ DEFAULT_EXPORTED_AT = dt.datetime(2026, 7, 20, 18, 30, 0)
 
 
 class RouteInputs:
-    """The portfolio-derived inputs of the route jobs, built from one shared portfolio."""
+    """The portfolio-derived inputs of the route jobs.
 
-    def __init__(self, t: Tables, as_of, box: dict | None = None, ranked: bool = False):
+    Jobs that read the portfolio through several branches (points, homes, calendars)
+    keep ``shared=True`` so it is computed once and materialized; a job with a single
+    branch passes ``shared=False`` and skips the extra write.
+    """
+
+    def __init__(self, t: Tables, as_of, box: dict | None = None, ranked: bool = False, shared: bool = True):
         self.t, self.as_of, self.box = t, as_of, box
-        self.portfolio = shared_portfolio(t, as_of, ranked=ranked)
+        self.portfolio = shared_portfolio(t, as_of, ranked=ranked) if shared else build_portfolio(t, as_of, ranked)
         self.ranked = ranked
 
     def points(self, keep_dropped: bool = False) -> DataFrame:
@@ -52,15 +57,11 @@ class RouteInputs:
 
 
 def points(t: Tables, as_of, box: dict | None = None, keep_dropped: bool = False, ranked: bool = False) -> DataFrame:
-    return RouteInputs(t, as_of, box, ranked).points(keep_dropped)
+    return RouteInputs(t, as_of, box, ranked, shared=False).points(keep_dropped)
 
 
 def enriched(t: Tables, as_of) -> DataFrame:
-    return RouteInputs(t, as_of).enriched()
-
-
-def homes(t: Tables, as_of) -> DataFrame:
-    return RouteInputs(t, as_of).homes()
+    return RouteInputs(t, as_of, shared=False).enriched()
 
 
 def customer_points(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, box: dict | None = None) -> DataFrame:
