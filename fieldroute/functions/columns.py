@@ -152,28 +152,42 @@ def pt_br_grouping(n: ColumnOrName) -> Column:
 
 # ---- visit log cells ----------------------------------------------------
 
-# Time formats a workbook cell may hold, tried in this order.
-VISIT_TIME_FORMATS = ("dd/MM/yyyy HH:mm", "d/M/yyyy H:mm", "yyyy-MM-dd HH:mm:ss")
+# Time formats a workbook cell may hold: day/month/year with hour and minute (one or two digits
+# for day, month and hour, as dd/MM/yyyy HH:mm and d/M/yyyy H:mm), and year-month-day with seconds
+# (yyyy-MM-dd HH:mm:ss). Spreadsheet day serials count days from 1899-12-30.
+DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+YEAR_MONTH_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 SPREADSHEET_EPOCH = "1899-12-30"
 
 
+def _parts(text: Column, pattern: str, order: tuple[int, ...]) -> Column:
+    """A zone-free timestamp from the regex groups of ``pattern`` (year, month, day, hour, minute[, second])."""
+    groups = [F.regexp_extract(text, pattern, i).cast("int") for i in order]
+    if len(groups) == 5:
+        groups.append(F.lit(0))
+    made = F.try_make_timestamp_ntz(*groups[:5], groups[5].cast("decimal(8,6)"))
+    return F.when(text.rlike(pattern), made)
+
+
 def visit_time(c: ColumnOrName) -> Column:
     """A workbook time cell as a zone-free timestamp, or null when unparsable.
 
-    Accepts the listed text formats and spreadsheet day serials (days since
-    1899-12-30, the fraction being the time of day), rounded to the nearest second.
+    Text is matched field by field and assembled without any time zone, so a clock
+    change in the session's zone can neither shift nor reject a local time. Day
+    serials are rounded to the nearest second.
     """
     text = F.trim(_c(c))
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz") for fmt in VISIT_TIME_FORMATS]
+    dmy = _parts(text, DAY_MONTH_YEAR, (3, 2, 1, 4, 5))
+    ymd = _parts(text, YEAR_MONTH_DAY, (1, 2, 3, 4, 5, 6))
     serial = F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text.cast("decimal(20,9)"))
     seconds = F.round(serial * F.lit(86400), 0).cast("long")
     from_serial = F.timestamp_add("SECOND", seconds, F.lit(SPREADSHEET_EPOCH).cast("timestamp_ntz"))
-    return F.coalesce(*parsed, F.when(seconds.isNotNull(), from_serial))
+    return F.coalesce(dmy, ymd, F.when(seconds.isNotNull(), from_serial))
 
 
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Fractional minutes from ``start`` to ``end``."""
-    return (F.unix_micros(_c(end).cast("timestamp")) - F.unix_micros(_c(start).cast("timestamp"))) / F.lit(60e6)
+    """Fractional minutes from ``start`` to ``end`` (zone-free timestamps, no clock-change effects)."""
+    return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(60e6)
 
 
 def store_code(c: ColumnOrName) -> Column:

@@ -171,3 +171,18 @@ def test_business_days_july_2026(spark):
                                 "day date, name string, scope string")
     days = RT.business_days(spark, ["2026-07"], hol).collect()
     assert len(days) == 22
+
+
+def test_visit_times_ignore_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # Made-up cells around a clock change in that zone (2026-03-08 02:00 does not exist there).
+        df = spark.createDataFrame([("08/03/2026 01:30", "8/3/2026 3:30"), ("2026-03-08 02:30:00", "2026-03-08 02:40:00")],
+                                   "a string, b string")
+        rows = df.select(C.minutes_between(C.visit_time("a"), C.visit_time("b")).alias("m"),
+                         C.visit_time("a").alias("a")).collect()
+        assert [r.m for r in rows] == [120.0, 10.0]
+        assert rows[1].a == dt.datetime(2026, 3, 8, 2, 30)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
