@@ -89,6 +89,12 @@ def erp_date(c: ColumnOrName) -> Column:
     return F.when(col.rlike(r"^[0-9]{8}$"), F.try_to_date(col, "yyyyMMdd"))
 
 
+def local_timestamp(value) -> Column:
+    """A zone-free timestamp literal from a ``datetime`` or ISO text, the same in any session time zone."""
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def month_key(day: ColumnOrName) -> Column:
     """``yyyy-MM`` of a zone-free date."""
     return F.date_format(_c(day), "yyyy-MM")

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldroute.functions.columns import (clean_text, customer_key, is_blank, number_or_zero, single_quotes,
-                                          territory_slug)
+from fieldroute.functions.columns import (clean_text, customer_key, is_blank, local_timestamp, number_or_zero,
+                                          single_quotes, territory_slug)
 from fieldroute.operators.orders import KEY, METRIC_COLUMNS, invoiced_order_items, metrics_and_owner, order_totals
 from fieldroute.operators.ranking import rank_within
 from fieldroute.sources.tables import MASTER_BRANCH, trim_text
@@ -146,7 +146,7 @@ def portfolio_snapshot(portfolio: DataFrame, generated_at, extra: tuple[str, ...
         number_or_zero("revenue_12m", "decimal(28,2)").alias("revenue_12m"),
         number_or_zero("order_count", "long").alias("order_count"),
         "last_order", "last_visit", "visit_count",
-        F.lit(generated_at).cast("timestamp_ntz").alias("generated_at"), *extra)
+        local_timestamp(generated_at).alias("generated_at"), *extra)
 
 
 def rep_directory(portfolio: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldroute.functions.columns import customer_key, day_label, month_key, pt_br_grouping
+from fieldroute.functions.columns import customer_key, day_label, local_timestamp, month_key, pt_br_grouping
 
 EARTH_RADIUS_KM = 6371.0
 NAME_LABEL_MAX = 26
@@ -168,7 +168,7 @@ def export_documents(enriched: DataFrame, homes: DataFrame, exported_at) -> Data
         F.map_from_entries(F.collect_list(F.struct(F.date_format("day", "yyyy-MM-dd"), F.col("stops"))))
         .alias("rotas"),
         F.count(F.lit(1)).alias("total_days"), F.sum(F.size("stops")).cast("long").alias("total_visits"))
-    stamp = F.date_format(F.lit(exported_at).cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss.SSS")
+    stamp = F.date_format(local_timestamp(exported_at), "yyyy-MM-dd'T'HH:mm:ss.SSS")
     h = homes.select("rep_id", "label", "home_lat", "home_lon")
     j = per_month.join(h, "rep_id", "left")
     meta = F.struct(F.col("label").alias("setor"), F.col("month").alias("mes"), stamp.alias("exportadoEm"),

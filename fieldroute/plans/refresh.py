@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldroute import DEFAULT_AS_OF
-from fieldroute.functions.columns import as_date
+from fieldroute.functions.columns import as_date, local_timestamp
 from fieldroute.operators import orders as O
 from fieldroute.operators import portfolio as P
 from fieldroute.operators import products as PR
@@ -38,7 +38,7 @@ def refresh(spark: SparkSession, base_dir: str, root: str, as_of=DEFAULT_AS_OF,
                                                  t.routing_exclusions, as_of, ranked=False))
     if portfolio.isEmpty():
         raise EmptyPortfolioError(f"empty portfolio for as_of {as_of}; the published version is unchanged")
-    stamp = F.lit(generated_at).cast("timestamp_ntz")
+    stamp = local_timestamp(generated_at)
     items = O.invoiced_order_items(t.order_headers, t.order_lines, as_of)
     mix = PR.customer_product_mix(items, t.product_master, as_of).join(portfolio.select(*KEY).distinct(), KEY,
                                                                         "left_semi")
