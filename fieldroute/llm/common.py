@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldroute.sources.output import scratch_dir
+
 KEY = ["_key_a", "_key_b"]
 
 
@@ -16,6 +18,17 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder and reads it back with nothing of its plan left.
+
+    Loops use this: a checkpoint keeps what Spark has inferred about the columns, which
+    multiplies from pass to pass.
+    """
+    path = scratch_dir(df.sparkSession, "text")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def row_key(*columns: Column) -> list[Column]:
     """A 128-bit identity of the given values as two longs.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fieldroute.llm import decontaminate, packing, personal, quality, secrets, shards
 from fieldroute.llm import near_duplicates as groups
+from fieldroute.llm import repeated_text as repeats
 from fieldroute.llm.common import table
 
 
@@ -68,3 +69,10 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate class of each document."""
     return groups.duplicate_groups(table(spark, base, "documents")).select("doc_id", "class_id")
+
+
+def repeated_text(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier."""
+    found = repeats.without_repeats(table(spark, base, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,9 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldroute.llm.common import KEY, by_size, row_key, text_buffers
+from fieldroute.llm.common import KEY, by_size, row_key, stored, text_buffers
 from fieldroute.llm.words import hashed_words, mix, windows
-from fieldroute.session import materialize
 
 SHINGLE = 5
 REGISTERS, BAND_ROWS = 64, 4
@@ -102,20 +101,20 @@ def _similar(least: float):
     return run
 
 
-def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """The least node of each node's component, as (node, label).
+def components(links: DataFrame) -> DataFrame:
+    """The least node of the component of each linked node, as (node, label).
 
     Labels spread along the links and are then looked up once more, so even long chains take few passes.
     """
-    both = materialize(links.select("a", "b").union(links.select("b", "a")).distinct())
-    labels = nodes.select("node", F.col("node").alias("label"))
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
+    labels = both.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
     while True:
         near = both.join(labels, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("label").alias("_near"))
-        spread = materialize(labels.join(near, "node", "left").select("node", "label", F.least("label", "_near").alias("_new")))
+        spread = stored(labels.join(near, "node").select("node", "label", F.least("label", "_near").alias("_new")))
         if not spread.where("_new < label").limit(1).count():
-            return labels
-        roots = spread.select(F.col("node").alias("_new"), F.col("_new").alias("_root"))
-        labels = materialize(spread.join(roots, "_new").select("node", F.col("_root").alias("label")))
+            return spread.select("node", "label")
+        roots = spread.select(F.col("node").alias("_at"), F.col("_new").alias("_root"))
+        labels = spread.join(roots, F.col("_new") == F.col("_at")).select("node", F.col("_root").alias("label"))
 
 
 def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.8, rounds: int = 6) -> DataFrame:
@@ -130,17 +129,16 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), *row_key(F.col(doc_id), F.col(text)), F.col(text).alias("_text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    profiles = materialize(texts.mapInArrow(
+    profiles = stored(texts.mapInArrow(
         _profiles, f"doc_id {id_type}, {KEY[0]} long, {KEY[1]} long, node long, n_shingles long, bands array<long>"))
     nodes = profiles.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct(*KEY)).alias("_row"), F.first("bands").alias("bands"))
     members = nodes.select("node", F.explode("bands").alias("band"))
     crowded = members.groupBy("band").count().where("count > 1").select("band")
-    members = materialize(members.join(crowded, "band"))
-    labels = materialize(members.select("node").distinct().withColumn("label", F.col("node")))
+    members = stored(members.join(crowded, "band"))
+    labels = stored(members.select("node").distinct().withColumn("label", F.col("node")))
     # Texts of nodes with a candidate; all later comparisons read only these.
     wanted = labels.join(nodes, "node").select("node", "_row.*")
-    texts = materialize(texts.join(wanted, KEY).dropDuplicates(["node"]).select("node", "_text"))
-    links = None
+    texts = stored(texts.join(wanted, KEY).dropDuplicates(["node"]).select("node", "_text"))
     for i in range(rounds):
         placed = members.join(labels, "node")
         open_ = placed.groupBy("band").agg(F.min("label").alias("_x"), F.max("label").alias("_y"),
@@ -149,11 +147,13 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         pairs = pairs.groupBy(F.col("node").alias("a")).agg(F.min(F.struct("draw", "leader")).alias("l")).select("a", F.col("l.leader").alias("b"))
         found = (pairs.join(texts.select(F.col("node").alias("b"), F.col("_text").alias("_other")), "b")
                  .join(texts.select(F.col("node").alias("a"), "_text"), "a").select("a", "b", "_text", "_other"))
-        found = materialize(found.mapInArrow(_similar(least), "a long, b long"))
+        found = stored(found.mapInArrow(_similar(least), "a long, b long"))
         if not found.limit(1).count():
             break
-        links = found if links is None else links.union(found)
-        labels = components(labels, links)
+        homes = [labels.select(F.col("node").alias(c), F.col("label").alias(f"_{c}")) for c in "ab"]
+        merged = components(found.join(homes[0], "a").join(homes[1], "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+        merged = merged.select(F.col("node").alias("label"), F.col("label").alias("_root"))
+        labels = stored(labels.join(merged, "label", "left").select("node", F.coalesce("_root", "label").alias("label")))
     named = profiles.join(labels, "node", "left").withColumn(
         "_class", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")))
     least_id = named.where("_class IS NOT NULL").groupBy("_class").agg(F.min("doc_id").alias("class_id"), F.min(F.struct("doc_id", *KEY)).alias("_first"))
@@ -165,7 +165,7 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
 def one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **rules) -> DataFrame:
     """The first document (least id) of each class, with all columns; of rows equal in id and text, one stays."""
-    first = materialize(duplicate_groups(docs, doc_id, text, **rules).where("is_first").groupBy(*KEY).agg(F.count("*").alias("n"), F.first("_own").alias("own")))
+    first = stored(duplicate_groups(docs, doc_id, text, **rules).where("is_first").groupBy(*KEY).agg(F.count("*").alias("n"), F.first("_own").alias("own")))
     keyed = docs.join(first.select(*[F.col(k).alias(f"_first{k}") for k in KEY], F.col("n").alias("_first_n"), F.col("own").alias("_first_own")),
                       [F.col(f"_first{k}") == v for k, v in zip(KEY, row_key(docs[doc_id], docs[text]))])
     once = "_first_n = 1 OR _first_own"
