@@ -31,7 +31,7 @@ class WordTokenizer:
     and kept (up to ``most`` words) for as long as the worker process lives.
     """
 
-    def __init__(self, definition: str, most: int = 1_000_000):
+    def __init__(self, definition: str, most: int = 500_000):
         self.definition, self.most = definition, most
         self.tokenizer, self.known = None, {}
 
@@ -61,8 +61,9 @@ class WordTokenizer:
         if len(self.known) > self.most:
             self.known.clear()
         new = list({w for w in distinct if w not in self.known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+        for i in range(0, len(new), 5000):  # an encoding object is far larger than its ids
+            for word, found in zip(new[i:i + 5000], self.tokenizer.encode_batch_fast(new[i:i + 5000], add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, np.uint32).tobytes()
         ids = [self.known[w] for w in distinct]
         length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         start = np.cumsum(length) - length
@@ -86,7 +87,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
     end = np.uint32(end_id).tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "_text", 16 << 20):
+        for batch in by_size(batches, "_text"):
             ids, first = shared.value.encode(*text_buffers(batch.column("_text")))
             rows, pieces, starts, lengths, parts = [], [], [], [], []
             for row in range(batch.num_rows):

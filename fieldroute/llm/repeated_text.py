@@ -126,17 +126,17 @@ def _places(parts: int):
             for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
                 if len(own):
                     used, row = np.unique(rows[own], return_inverse=True)
-                    yield pa.RecordBatch.from_pydict({"part": pa.array([part[own[0]]]), "grams": [grams[own].tobytes()],
+                    yield pa.RecordBatch.from_pydict({"part": pa.array([part[own[0]]]), "grams": [(grams[own] >> np.uint64(32)).astype(np.uint32).tobytes()],
                                                       "rows": [row.astype(np.int32).tobytes()], "at": [at[own].astype(np.int32).tobytes()], "keys": [keys[used].tobytes()]})
     return run
 
 
 def _again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Places whose gram occurs at another place too."""
+    """Places whose gram occurs at another place too, as far as 32 bits of its hash and its part tell."""
     grams, keys, at = [], [], []
     for batch in batches:
         for r in batch.to_pylist():
-            grams.append(np.frombuffer(r["grams"], np.uint64))
+            grams.append(np.frombuffer(r["grams"], np.uint32))
             keys.append(np.frombuffer(r["keys"], np.int64).reshape(-1, 2)[np.frombuffer(r["rows"], np.int32)])
             at.append(np.frombuffer(r["at"], np.int32))
     if grams:
@@ -261,7 +261,8 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     sampled = texts.mapInArrow(_places(parts), "part int, grams binary, rows binary, at binary, keys binary")
     again = sampled.repartitionById(parts, F.col("part")).mapInArrow(_again, f"{keys}, at int")
     places = again.groupBy(*KEY).agg(F.collect_set("at").alias("places"))
-    suffixes = texts.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))).join(places, KEY)
+    # Both joins deal the texts out by the same key and columns, so Spark exchanges them once.
+    suffixes = texts.join(places, KEY).withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
     runs = suffixes.mapInArrow(_runs(parts), "part int, shared binary, rest binary, before binary, place binary")
     found = runs.repartitionById(parts, F.col("part")).mapInArrow(_earlier, f"{keys}, start long, stop long")
     spans = found.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
