@@ -61,9 +61,19 @@ class WordTokenizer:
         if len(self.known) > self.most:
             self.known.clear()
         new = list({w for w in distinct if w not in self.known})
+        # Many words go in one text, with a control character as a word of its own between them.
+        mark = self.tokenizer.encode("\x01", add_special_tokens=False).ids[0]
         for i in range(0, len(new), 5000):  # an encoding object is far larger than its ids
-            for word, found in zip(new[i:i + 5000], self.tokenizer.encode_batch_fast(new[i:i + 5000], add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, np.uint32).tobytes()
+            groups = [new[j:j + 100] for j in range(i, min(i + 5000, len(new)), 100)]
+            for group, found in zip(groups, self.tokenizer.encode_batch_fast([" \x01 ".join(g) for g in groups], add_special_tokens=False)):
+                ids = np.array(found.ids, np.uint32)
+                cuts = [-1, *np.flatnonzero(ids == mark).tolist(), len(ids)]
+                if len(cuts) != len(group) + 1:  # a word holds the control character itself
+                    own = self.tokenizer.encode_batch_fast(group, add_special_tokens=False)
+                    self.known.update((w, np.array(e.ids, np.uint32).tobytes()) for w, e in zip(group, own))
+                    continue
+                raw = ids.tobytes()
+                self.known.update((w, raw[4 * a + 4:4 * b]) for w, a, b in zip(group, cuts, cuts[1:]))
         ids = [self.known[w] for w in distinct]
         length = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         start = np.cumsum(length) - length

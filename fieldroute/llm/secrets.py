@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldroute.llm.automata import Automaton
+from fieldroute.llm.common import stored
 from fieldroute.llm.spans import Span, outside, replaced
 
 KINDS = ["assign", "access", "hex", "format"]
@@ -74,11 +75,11 @@ def learn_formats(docs: DataFrame, text: str = "text", examples: int = 500) -> F
                     found |= {("word", m[0]) for m in _token.finditer(t) if m[0].isalpha() and not m[0].isupper()}
             yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in found], pa.string()), pa.array([v for _, v in found], pa.string())], ["kind", "value"])
 
-    found = docs.select(F.col(text).alias("_text")).mapInArrow(run, "kind string, value string")
+    found = stored(docs.select(F.col(text).alias("_text")).mapInArrow(run, "kind string, value string").distinct())
     values: dict[str, list[str]] = {}
     for kind in ("assign", "access", "hex", "word"):
-        own = found.where(F.col("kind") == kind).groupBy("value").agg(F.xxhash64("value").alias("h"))
-        values[kind] = [r[0] for r in own.orderBy("h", "value").limit(examples).collect()]
+        own = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value")
+        values[kind] = [r[1] for r in own.limit(examples).collect()]
     return Formats({k: v for k, v in values.items() if k != "word"}, values["word"])
 
 
