@@ -56,7 +56,7 @@ def _accent_fold_table() -> tuple[str, str]:
     """Pairs (precomposed letter, base letter) for every BMP character whose canonical
     decomposition is one base character followed only by combining marks."""
     src, dst = [], []
-    for code in range(0x00C0, 0x2000):
+    for code in range(0x00C0, 0x10000):
         ch = chr(code)
         parts = unicodedata.normalize("NFD", ch)
         if len(parts) > 1 and not unicodedata.category(parts[0]).startswith("M") \
@@ -164,6 +164,7 @@ def pt_br_grouping(n: ColumnOrName) -> Column:
 DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 YEAR_MONTH_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 SPREADSHEET_EPOCH = "1899-12-30"
+LAST_SERIAL = 2958465  # 9999-12-31, the last day a spreadsheet knows
 
 
 def _parts(text: Column, pattern: str, order: tuple[int, ...]) -> Column:
@@ -185,7 +186,8 @@ def visit_time(c: ColumnOrName) -> Column:
     text = F.trim(_c(c))
     dmy = _parts(text, DAY_MONTH_YEAR, (3, 2, 1, 4, 5))
     ymd = _parts(text, YEAR_MONTH_DAY, (1, 2, 3, 4, 5, 6))
-    serial = F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text.cast("decimal(20,9)"))
+    serial = F.when(text.rlike(r"^[0-9]+(\.[0-9]+)?$"), text.try_cast("decimal(20,9)"))
+    serial = F.when(serial <= LAST_SERIAL, serial)
     seconds = F.round(serial * F.lit(86400), 0).cast("long")
     from_serial = F.timestamp_add("SECOND", seconds, F.lit(SPREADSHEET_EPOCH).cast("timestamp_ntz"))
     return F.coalesce(dmy, ymd, F.when(seconds.isNotNull(), from_serial))
@@ -196,6 +198,20 @@ def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end)) / F.lit(60e6)
 
 
+def whole_microseconds(minutes: ColumnOrName) -> Column:
+    """Minutes as a long number of microseconds, which sums exactly in any order."""
+    return F.round(_c(minutes) * F.lit(60e6), 0).cast("long")
+
+
+def mean_minutes(microseconds: ColumnOrName, count: ColumnOrName) -> Column:
+    """Mean of ``count`` durations with a total of ``microseconds``, in minutes rounded half to even."""
+    total, size = _c(microseconds), _c(count) * F.lit(60_000_000)
+    rest = F.pmod(total, size)
+    whole = F.try_divide(total - rest, size).cast("long")
+    up = (2 * rest > size) | ((2 * rest == size) & (F.pmod(whole, F.lit(2)) == 1))
+    return (whole + up.cast("long")).cast("int")
+
+
 def store_code(c: ColumnOrName) -> Column:
     """Store cell to a four-character code: trimmed; a value holding '.' is rounded half
     to even to an integer; then left-padded with zeros to 4 without ever truncating."""

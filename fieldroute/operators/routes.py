@@ -165,7 +165,7 @@ def export_documents(enriched: DataFrame, homes: DataFrame, exported_at) -> Data
     per_day = (enriched.withColumn("month", month_key("day"))
                .groupBy("rep_id", "month", "day").agg(F.array_sort(F.collect_list(stop)).alias("stops")))
     per_month = per_day.groupBy("rep_id", "month").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.date_format("day", "yyyy-MM-dd"), F.col("stops"))))
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct(F.date_format("day", "yyyy-MM-dd"), F.col("stops")))))
         .alias("rotas"),
         F.count(F.lit(1)).alias("total_days"), F.sum(F.size("stops")).cast("long").alias("total_visits"))
     stamp = F.date_format(local_timestamp(exported_at), "yyyy-MM-dd'T'HH:mm:ss.SSS")

@@ -55,18 +55,18 @@ def customer_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_owner_history(spark: SparkSession, base_dir: str, months: list[str] | None = None) -> DataFrame:
     """The owning rep of every active customer at each month end, and whether it changed.
 
-    Each order total is tagged with the month ends whose activity window holds it (at
-    most five), so all months are resolved in one aggregation. Order totals are built
+    Each invoiced item is tagged with the month ends whose activity window holds it (at
+    most five), so all months are resolved in one aggregation. Items are read
     over the 12 months before the earliest month end through the last one.
     """
     months = months or DEFAULT_MONTHS
     ends = O.month_ends(months)
     t = Tables(spark, base_dir)
     h = O.live_headers(t.order_headers).filter(
-        F.col("order_day").between(F.date_sub(F.lit(ends[0]), O.ACTIVE_DAYS), F.lit(max(ends))))
+        F.col("order_day").between(F.date_sub(F.lit(min(ends)), O.ACTIVE_DAYS), F.lit(max(ends))))
     items = _items_from(h, t.order_lines)
-    totals = O.order_totals(items)
-    tagged = O.tag_month_ends(totals, "order_date", months, O.ACTIVE_DAYS)
+    # Items are tagged, not order totals: an order number used again later still counts at the earlier month end.
+    tagged = O.tag_month_ends(items, "order_date", months, O.ACTIVE_DAYS)
     owners = (tagged.groupBy("month", *KEY).agg(F.max(F.struct("order_date", "order_id", "rep_id")).alias("_o"))
               .select("month", *KEY, F.col("_o.rep_id").alias("rep_id"), F.col("_o.order_id").alias("order_id"),
                       F.col("_o.order_date").alias("order_date")))
@@ -93,15 +93,15 @@ def _items_from(live_headers: DataFrame, lines: DataFrame) -> DataFrame:
 def new_and_lapsed_customers(spark: SparkSession, base_dir: str, months: list[str] | None = None) -> DataFrame:
     """Per month end, customers who became active and who stopped being active since the previous month end."""
     months = months or DEFAULT_MONTHS
-    all_months = [O.previous_month(months[0])] + list(months)
+    before_of = {O.previous_month(m): m for m in months}
+    all_months = sorted({*before_of, *months})
     ends = O.month_ends(all_months)
     t = Tables(spark, base_dir)
     h = O.live_headers(t.order_headers).filter(
-        F.col("order_day").between(F.date_sub(F.lit(ends[0]), O.ACTIVE_DAYS), F.lit(max(ends))))
+        F.col("order_day").between(F.date_sub(F.lit(min(ends)), O.ACTIVE_DAYS), F.lit(max(ends))))
     days = _items_from(h, t.order_lines).select(*KEY, "order_date").distinct()
     active = O.tag_month_ends(days, "order_date", all_months, O.ACTIVE_DAYS).select("month", *KEY).distinct()
-    nxt = {m: n for m, n in zip(all_months, all_months[1:])}
-    shift = F.create_map(*[x for m, n in nxt.items() for x in (F.lit(m), F.lit(n))])
+    shift = F.create_map(*[x for m, n in before_of.items() for x in (F.lit(m), F.lit(n))])
     now = active.filter(F.col("month").isin(months)).select("month", *KEY, F.lit(1).alias("now"), F.lit(0).alias("before"))
     before = active.select(F.element_at(shift, F.col("month")).alias("month"), *KEY, F.lit(0).alias("now"),
                            F.lit(1).alias("before")).filter(F.col("month").isNotNull())

@@ -8,15 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldroute import DEFAULT_AS_OF
+from fieldroute.functions.columns import local_timestamp
 from fieldroute.operators import orders as O
 from fieldroute.operators import portfolio as P
 from fieldroute.session import materialize
+from fieldroute.sources.output import mark_current, new_version_dir, scratch_dir
+from fieldroute.sources.snapshots import read_snapshot, write_snapshot
 from fieldroute.sources.tables import Tables
 
 KEY = O.KEY
 DEFAULT_GENERATED_AT = dt.datetime(2026, 7, 20, 6, 0, 0)
 
 
+class EmptyPortfolioError(RuntimeError):
+    """The portfolio came out empty; nothing was published."""
+
+
 def build_portfolio(t: Tables, as_of=DEFAULT_AS_OF, ranked: bool = True) -> DataFrame:
     return P.customer_portfolio(t.order_headers, t.order_lines, t.customer_master, t.rep_master,
                                 t.routing_exclusions, as_of, ranked=ranked)
@@ -41,9 +48,22 @@ def customer_portfolio(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
 
 
 def portfolio_snapshot(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                       generated_at=DEFAULT_GENERATED_AT) -> DataFrame:
-    """The published customer snapshot: 17 columns, cleaned text, stamped with ``generated_at``."""
-    return P.portfolio_snapshot(build_portfolio(Tables(spark, base_dir), as_of, ranked=False), generated_at)
+                       generated_at=DEFAULT_GENERATED_AT, root: str | None = None) -> DataFrame:
+    """Publishes the customer and rep snapshots, stamped with ``generated_at``, and returns the customers read back.
+
+    Both become one new version under ``root`` (a fresh scratch folder by default). An empty portfolio
+    raises before anything is written.
+    """
+    portfolio = shared_portfolio(Tables(spark, base_dir), as_of)
+    if portfolio.isEmpty():
+        raise EmptyPortfolioError(f"empty portfolio for as_of {as_of}; nothing was written")
+    root = root or scratch_dir(spark, "portfolio")
+    version = new_version_dir(root)
+    customers = P.portfolio_snapshot(portfolio, generated_at)
+    write_snapshot(customers, f"{version}/portfolio")
+    write_snapshot(P.rep_directory(portfolio).withColumn("generated_at", local_timestamp(generated_at)), f"{version}/reps")
+    mark_current(spark, root, version, {"as_of": str(as_of), "generated_at": str(generated_at)})
+    return read_snapshot(spark, f"{version}/portfolio", customers.schema)
 
 
 def rep_directory(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

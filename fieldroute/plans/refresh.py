@@ -10,7 +10,7 @@ from fieldroute.functions.columns import as_date, local_timestamp
 from fieldroute.operators import orders as O
 from fieldroute.operators import portfolio as P
 from fieldroute.operators import products as PR
-from fieldroute.plans.portfolio import DEFAULT_GENERATED_AT
+from fieldroute.plans.portfolio import DEFAULT_GENERATED_AT, EmptyPortfolioError
 from fieldroute.session import materialize
 from fieldroute.sources.output import mark_current, new_version_dir, scratch_dir
 from fieldroute.sources.snapshots import write_snapshot
@@ -20,10 +20,6 @@ KEY = O.KEY
 OUTPUTS = ("portfolio", "reps", "products")
 
 
-class EmptyPortfolioError(RuntimeError):
-    """The portfolio came out empty; nothing was published."""
-
-
 def refresh(spark: SparkSession, base_dir: str, root: str, as_of=DEFAULT_AS_OF,
             generated_at=DEFAULT_GENERATED_AT, erp_dir: str | None = None) -> dict[str, str]:
     """Builds the three snapshots from one as_of and publishes them as one new version.

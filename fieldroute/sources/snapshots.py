@@ -48,11 +48,11 @@ def read_visit_sheets(spark: SparkSession, paths: list[str]) -> DataFrame:
     Cells are read as text, never inferred, so codes keep their leading zeros.
     Zero-based columns 6, 7, 8, 15 and 16 hold check-in, check-out, visit type,
     customer and store; the sheet name is taken from the file name. Duplicate rows
-    are kept.
+    are kept. A quoted cell may hold line breaks and doubled quotes.
     """
     width = 17
     schema = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(width)])
-    df = spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(paths)
+    df = spark.read.option("header", True).option("mode", "PERMISSIVE").option("multiLine", True).option("escape", '"').schema(schema).csv(paths)
     sheet = F.url_decode(F.regexp_extract(F.input_file_name(), r"([^/]+?)(\.csv)?$", 1))
     cols = {"sheet": sheet, "rep_name": F.lit(None).cast("string"), "visit_date": F.lit(None).cast("string"),
             "check_in": F.col("c6"), "check_out": F.col("c7"), "visit_type": F.col("c8"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fieldroute import DEFAULT_AS_OF
 from fieldroute.operators import orders as O
+from fieldroute.sources.output import path_exists
 from fieldroute.streaming.common import run_available, state_dir, table_glob, table_stream
 
 KEY = O.KEY
@@ -52,7 +53,6 @@ def order_stream_active_customers(spark: SparkSession, base_dir: str, as_of=DEFA
 
 
 def read_active(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        return spark.read.parquet(out).select(*KEY).distinct()
-    except Exception:
+    if not path_exists(spark, out):  # no batch has been written yet
         return spark.createDataFrame([], "customer_id string, store_id string")
+    return spark.read.parquet(out).select(*KEY).distinct()

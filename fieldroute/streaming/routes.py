@@ -79,8 +79,10 @@ def route_request_stream(spark: SparkSession, base_dir: str, state: str | None =
         (state_rows.unionByName(tombstones).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("rep_id", "month").parquet(plans_dir))
 
-    if not path_exists(spark, plans_dir):
-        seed = initial.select(*RE.STOP_COLUMNS).withColumn("month", _month()).withColumn("tombstone", F.lit(False))
+    # Spark adds _SUCCESS after the last file, so plans from a write that was cut short are written anew.
+    if not path_exists(spark, f"{plans_dir}/_SUCCESS"):
+        no_requests = spark.createDataFrame([], SCHEMAS["route_requests"])
+        seed = RE.apply_requests(initial, no_requests).select(*RE.STOP_COLUMNS).withColumn("month", _month()).withColumn("tombstone", F.lit(False))
         seed.write.mode("overwrite").partitionBy("rep_id", "month").parquet(plans_dir)
     run_available(stream.writeStream.foreachBatch(apply_batch), f"{root}/checkpoint")
     return read_plans(spark, plans_dir)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from fieldroute import DEFAULT_AS_OF
 from fieldroute.operators import visits as V
 from fieldroute.plans.portfolio import build_portfolio
-from fieldroute.functions.columns import customer_key
+from fieldroute.functions.columns import customer_key, mean_minutes, whole_microseconds
 from fieldroute.sources.output import current_version, mark_current, new_version_dir
 from fieldroute.sources.tables import Tables
 from fieldroute.streaming.common import run_available, state_dir, table_glob, table_stream
 
-RESULT_SCHEMA = "customer_key string, total_minutes double, visit_count long"
+RESULT_SCHEMA = "customer_key string, total_micros long, visit_count long"
 
 
 def visit_stream_service_time(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, state: str | None = None,
@@ -31,13 +31,13 @@ def visit_stream_service_time(spark: SparkSession, base_dir: str, as_of=DEFAULT_
         .select(customer_key().alias("customer_key")).distinct()
     rows = table_stream(spark, visits_source or table_glob(base_dir, "visit_log"), "visit_log", max_files_per_trigger)
     usable = V.usable_visits(V.ingest_visits(rows)).join(keys, "customer_key", "left_semi")
-    totals = usable.groupBy("customer_key").agg(F.sum("minutes").alias("total_minutes"),
+    totals = usable.groupBy("customer_key").agg(F.sum(whole_microseconds("minutes")).alias("total_micros"),
                                                 F.count(F.lit(1)).alias("visit_count"))
     results = f"{root}/results"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         previous = current_version(spark, results)
-        merged = batch.select("customer_key", "total_minutes", "visit_count")
+        merged = batch.select("customer_key", "total_micros", "visit_count")
         if previous is not None:
             kept = spark.read.schema(RESULT_SCHEMA).parquet(previous).join(merged, "customer_key", "left_anti")
             merged = kept.unionByName(merged)
@@ -54,5 +54,4 @@ def read_service_times(spark: SparkSession, results: str) -> DataFrame:
     if version is None:
         return spark.createDataFrame([], "customer_key string, minutes int, visit_count long")
     r = spark.read.schema(RESULT_SCHEMA).parquet(version)
-    return r.select("customer_key", F.bround(F.col("total_minutes") / F.col("visit_count"), 0).cast("int")
-                    .alias("minutes"), "visit_count")
+    return r.select("customer_key", mean_minutes("total_micros", "visit_count").alias("minutes"), "visit_count")
