@@ -174,9 +174,12 @@ def _runs(parts: int):
                     own = own[rank := np.argsort(np.ascontiguousarray(both[:, BEFORE:]).view(f"V{LENGTH}").ravel().view(f"S{LENGTH}"), kind="stable")]
                     both, row = both[rank], rows[own]
                     shared, rest = front_coded(both[:, BEFORE:])
-                    place = np.stack([ids[row], keys[0][row], keys[1][row], at[own] - offsets[row], offsets[row + 1] - at[own]], axis=1)
+                    # Ids and keys are stored once for each document of the run.
+                    used, seat = np.unique(row, return_inverse=True)
+                    documents = np.stack([ids[used], keys[0][used], keys[1][used]], axis=1)
+                    place = np.stack([seat, at[own] - offsets[row], offsets[row + 1] - at[own]]).astype(np.int32)
                     yield pa.RecordBatch.from_pydict({"part": pa.array([part[own[0]]]), "shared": [shared.tobytes()], "rest": [rest.tobytes()],
-                                                      "before": [both[:, :BEFORE].tobytes()], "place": [place.astype(np.int64).tobytes()]})
+                                                      "before": [both[:, :BEFORE].tobytes()], "documents": [documents.tobytes()], "place": [place.tobytes()]})
     return run
 
 
@@ -189,7 +192,8 @@ def _earlier(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             strings = front_decoded(shared, np.frombuffer(r["rest"], np.uint8), LENGTH).tobytes()
             runs.append(([strings[i:i + LENGTH] for i in range(0, len(strings), LENGTH)], shared.tolist()))
             before.append(np.frombuffer(r["before"], np.uint8).reshape(-1, BEFORE))
-            place.append(np.frombuffer(r["place"], np.int64).reshape(-1, 5))
+            seat, *rest = np.frombuffer(r["place"], np.int32).reshape(3, -1)
+            place.append(np.column_stack([np.frombuffer(r["documents"], np.int64).reshape(-1, 3)[seat], *rest]))
     if not runs:
         return
     first = np.concatenate([[0], np.cumsum([len(p) for p in place])])
@@ -263,7 +267,7 @@ def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     places = again.groupBy(*KEY).agg(F.collect_set("at").alias("places"))
     # Both joins deal the texts out by the same key and columns, so Spark exchanges them once.
     suffixes = texts.join(places, KEY).withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
-    runs = suffixes.mapInArrow(_runs(parts), "part int, shared binary, rest binary, before binary, place binary")
+    runs = suffixes.mapInArrow(_runs(parts), "part int, shared binary, rest binary, before binary, documents binary, place binary")
     found = runs.repartitionById(parts, F.col("part")).mapInArrow(_earlier, f"{keys}, start long, stop long")
     spans = found.groupBy(*KEY).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
