@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldroute.llm.common import KEY, by_size, row_key, stored, text_buffers
@@ -14,6 +14,8 @@ from fieldroute.llm.words import hashed_words, mix, windows
 
 SHINGLE = 5
 REGISTERS, BAND_ROWS = 64, 4
+#: Two bits of each register, as two longs.
+SKETCH = ["sketch_a", "sketch_b"]
 _ELEMENT_BITS = np.uint64(50)
 
 
@@ -82,10 +84,12 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(BAND_ROWS):
             bands = mix(bands + signed[:, i::BAND_ROWS] + np.uint64(i + 1))
         bands = mix(bands + np.arange(bands.shape[1], dtype=np.uint64))
+        places = np.arange(REGISTERS, dtype=np.uint64)
+        sketch = [pa.array(((signed >> np.uint64(i) & np.uint64(1)) << places).sum(axis=1, dtype=np.uint64).view(np.int64)) for i in (0, 1)]
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1) * bands.shape[1], pa.int32()), pa.array(bands.ravel().view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [*[batch.column(c) for c in ("doc_id", *KEY)], pa.array(content.view(np.int64)), pa.array(np.diff(bounds)), lists],
-            ["doc_id", *KEY, "node", "n_shingles", "bands"])
+            [*[batch.column(c) for c in ("doc_id", *KEY)], pa.array(content.view(np.int64)), pa.array(np.diff(bounds)), *sketch, lists],
+            ["doc_id", *KEY, "node", "n_shingles", *SKETCH, "bands"])
 
 
 def _similar(least: float):
@@ -117,39 +121,72 @@ def components(links: DataFrame) -> DataFrame:
         labels = spread.join(roots, F.col("_new") == F.col("_at")).select("node", F.col("_root").alias("label"))
 
 
-def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.8, rounds: int = 6) -> DataFrame:
+def _look_alike(least: float) -> Column:
+    """Whether the sketches of two nodes leave room for a similarity of ``least``.
+
+    A pair at ``least`` fails only if its equal registers are 5.5 standard deviations below their mean.
+    """
+    agree = least + (1 - least) / 4
+    enough = REGISTERS * agree - 5.5 * (REGISTERS * agree * (1 - agree)) ** 0.5
+    unlike = [F.col(c).bitwiseXOR(F.col(f"_{c}")) for c in SKETCH]
+    return F.bit_count(unlike[0].bitwiseOR(unlike[1])) <= REGISTERS - enough
+
+
+def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: doc_id, class_id (least doc_id of its class) and the row key.
 
     Two texts are linked if the probability Jaccard similarity of their five-word shingles, weighted by
     count, is at least ``least``; a class is a connected component. Texts with the same shingles are one
-    node from the start. Candidates share a band of the signature. A bucket is never expanded into pairs:
-    in each round, every member is compared with one leader of its buckets, drawn anew each round, and
-    buckets whose members have all met in one class drop out. Rounds end when none is left or no link is
-    added, at most after ``rounds``. A null text, or one without words, is a class of its own row.
+    node from the start. Candidates share a band of the signature. A null text, or one without words, is
+    a class of its own row.
+
+    A bucket of candidates isn't expanded into pairs. In each pass, one of its classes is at home, and a few
+    members of the others lead: every member of another class than a leader's is compared with it. Then
+    the leaders leave the bucket, since nothing about them is open there, and similar classes merge. A bucket
+    is done when one class is left, so large groups of copies end early, yet no candidate pair of two
+    classes goes unseen. The first pass only merges what is plain: one leader a bucket, one comparison a node.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), *row_key(F.col(doc_id), F.col(text)), F.col(text).alias("_text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    profiles = stored(texts.mapInArrow(
-        _profiles, f"doc_id {id_type}, {KEY[0]} long, {KEY[1]} long, node long, n_shingles long, bands array<long>"))
-    nodes = profiles.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct(*KEY)).alias("_row"), F.first("bands").alias("bands"))
-    members = nodes.select("node", F.explode("bands").alias("band"))
+    longs = ", ".join(f"{c} long" for c in [*KEY, "node", "n_shingles", *SKETCH])
+    profiles = stored(texts.mapInArrow(_profiles, f"doc_id {id_type}, {longs}, bands array<long>"))
+    nodes = profiles.where("n_shingles > 0").groupBy("node").agg(
+        F.min(F.struct(*KEY)).alias("_row"), *[F.first(c).alias(c) for c in [*SKETCH, "bands"]])
+    members = nodes.select("node", *SKETCH, F.explode("bands").alias("band"))
     crowded = members.groupBy("band").count().where("count > 1").select("band")
     members = stored(members.join(crowded, "band"))
     labels = stored(members.select("node").distinct().withColumn("label", F.col("node")))
     # Texts of nodes with a candidate; all later comparisons read only these.
     wanted = labels.join(nodes, "node").select("node", "_row.*")
     texts = stored(texts.join(wanted, KEY).dropDuplicates(["node"]).select("node", "_text"))
-    for i in range(rounds):
+    leaders_each, tried = 1, None
+    while True:
         placed = members.join(labels, "node")
-        open_ = placed.groupBy("band").agg(F.min("label").alias("_x"), F.max("label").alias("_y"),
-                                           F.min(F.struct(F.xxhash64(F.lit(i), "node").alias("draw"), F.col("node").alias("leader"), F.col("label").alias("_home"))).alias("l"))
-        pairs = placed.join(open_.where("_x < _y").select("band", "l.*"), "band").where("label <> _home")
-        pairs = pairs.groupBy(F.col("node").alias("a")).agg(F.min(F.struct("draw", "leader")).alias("l")).select("a", F.col("l.leader").alias("b"))
+        draw = F.xxhash64(F.lit(leaders_each), "node").alias("draw")
+        # Stored tables on both sides of a join let Spark split a hot bucket over tasks.
+        open_ = stored(placed.groupBy("band").agg(F.min("label").alias("_x"), F.max("label").alias("_y"), F.min(F.struct(draw, "label")).alias("l"))
+                       .where("_x < _y").select("band", F.col("l.label").alias("_home")))
+        members = stored(placed.join(open_, "band"))
+        if members.isEmpty():
+            break
+        leaders = members.where("label <> _home").groupBy("band", F.pmod(F.xxhash64("node", F.lit(leaders_each)), F.lit(leaders_each)))
+        leaders = stored(leaders.agg(F.min(F.struct(draw, "node", "label", *SKETCH)).alias("l")).select(
+            "band", "l.draw", *[F.col(f"l.{c}").alias(f"_{c}") for c in ["node", "label", *SKETCH]]))
+        pairs = members.join(leaders, "band").where((F.col("label") != F.col("_label")) & _look_alike(least))
+        if leaders_each == 1:
+            pairs = pairs.groupBy("node").agg(F.min(F.struct("draw", "_node")).alias("l")).select("node", "l._node")
+        else:
+            members = members.join(leaders.select("band", F.col("_node").alias("node")), ["band", "node"], "left_anti")
+        pairs = pairs.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b")).distinct()
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs)
+        tried = tried.union(pairs) if tried else pairs
+        members = members.select("node", *SKETCH, "band")
+        leaders_each = max(8, 4 * leaders_each)
         found = (pairs.join(texts.select(F.col("node").alias("b"), F.col("_text").alias("_other")), "b")
                  .join(texts.select(F.col("node").alias("a"), "_text"), "a").select("a", "b", "_text", "_other"))
         found = stored(found.mapInArrow(_similar(least), "a long, b long"))
-        if not found.limit(1).count():
-            break
+        if found.isEmpty():
+            continue
         homes = [labels.select(F.col("node").alias(c), F.col("label").alias(f"_{c}")) for c in "ab"]
         merged = components(found.join(homes[0], "a").join(homes[1], "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
         merged = merged.select(F.col("node").alias("label"), F.col("label").alias("_root"))

@@ -159,6 +159,27 @@ def test_near_duplicate_classes(docs, nothing):
     assert near_duplicates.duplicate_groups(nothing).count() == 0
 
 
+def test_crowded_buckets_lose_no_link(spark):
+    """Chains of edited copies: far ends are unlike, so no single leader could link a whole chain."""
+    r = random.Random(11)
+    texts = []
+    for chain in range(3):
+        words = sentence(f"chain {chain}", 300).split()
+        for _ in range(40):
+            for at in r.sample(range(300), 4 + 2 * chain):
+                words[at] = f"new{r.random()}"
+            texts.append(" ".join(words))
+    shingles = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    home = list(range(len(texts)))
+    for i, a in enumerate(shingles):  # all shingles of a text differ, so the plain Jaccard similarity holds
+        for j, b in enumerate(shingles[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and home[i] != home[j]:
+                home = [min(home[i], home[j]) if h in (home[i], home[j]) else h for h in home]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {x.doc_id: x.class_id for x in near_duplicates.duplicate_groups(df).collect()}
+    assert len(set(home)) > 3 and [got[i] for i in range(len(texts))] == home
+
+
 def test_probability_jaccard():
     a, b = np.array([1, 2, 3], np.uint64), np.array([2, 3, 4], np.uint64)
     assert near_duplicates.probability_jaccard(a, np.ones(3), b, np.ones(3)) == pytest.approx(0.5)
