@@ -94,14 +94,16 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _similar(least: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "_text", 2 << 20):
-            a, wa, fa = weighted_shingles(*text_buffers(batch.column("_text")))
-            for part in by_size([batch.append_column("_row", pa.array(np.arange(batch.num_rows)))], "_other", 2 << 20):
-                b, wb, fb = weighted_shingles(*text_buffers(part.column("_other")))
-                rows = np.asarray(part.column("_row"))
-                alike = [probability_jaccard(a[fa[r]:fa[r + 1]], wa[fa[r]:fa[r + 1]], b[fb[i]:fb[i + 1]], wb[fb[i]:fb[i + 1]]) >= least
-                         for i, r in enumerate(rows)]
-                yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+        for part in by_size(by_size(batches, "_text"), "_other"):
+            # A text is compared with many others in turn; its shingles are made once.
+            sides = []
+            for c in ("_text", "_other"):
+                coded = part.column(c).dictionary_encode()
+                elements, weights, bounds = weighted_shingles(*text_buffers(coded.dictionary))
+                sets = [(elements[i:j], weights[i:j]) for i, j in zip(bounds, bounds[1:])]
+                sides.append([sets[i] for i in coded.indices.to_pylist()])
+            alike = [probability_jaccard(*x, *y) >= least for x, y in zip(*sides)]
+            yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
     return run
 
 
@@ -153,23 +155,25 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     nodes = profiles.where("n_shingles > 0").groupBy("node").agg(
         F.min(F.struct(*KEY)).alias("_row"), *[F.first(c).alias(c) for c in [*SKETCH, "bands"]])
     members = nodes.select("node", *SKETCH, F.explode("bands").alias("band"))
-    crowded = members.groupBy("band").count().where("count > 1").select("band")
+    crowded = members.groupBy("band").count().where("count > 1")
     members = stored(members.join(crowded, "band"))
-    labels = stored(members.select("node").distinct().withColumn("label", F.col("node")))
+    # The original of edited copies shares more bands with them than they do with each other.
+    labels = stored(members.groupBy("node").agg(F.sum("count").alias("crowd")).withColumn("label", F.col("node")))
+    members = members.drop("count")
     # Texts of nodes with a candidate; all later comparisons read only these.
     wanted = labels.join(nodes, "node").select("node", "_row.*")
     texts = stored(texts.join(wanted, KEY).dropDuplicates(["node"]).select("node", "_text"))
     leaders_each, tried = 1, None
     while True:
         placed = members.join(labels, "node")
-        draw = F.xxhash64(F.lit(leaders_each), "node").alias("draw")
+        draw = F.struct(-F.col("crowd"), F.xxhash64("node")).alias("draw")
         # Stored tables on both sides of a join let Spark split a hot bucket over tasks.
         open_ = stored(placed.groupBy("band").agg(F.min("label").alias("_x"), F.max("label").alias("_y"), F.min(F.struct(draw, "label")).alias("l"))
                        .where("_x < _y").select("band", F.col("l.label").alias("_home")))
         members = stored(placed.join(open_, "band"))
         if members.isEmpty():
             break
-        leaders = members.where("label <> _home").groupBy("band", F.pmod(F.xxhash64("node", F.lit(leaders_each)), F.lit(leaders_each)))
+        leaders = (members if leaders_each == 1 else members.where("label <> _home")).groupBy("band", F.pmod(F.xxhash64("node", F.lit(leaders_each)), F.lit(leaders_each)))
         leaders = stored(leaders.agg(F.min(F.struct(draw, "node", "label", *SKETCH)).alias("l")).select(
             "band", "l.draw", *[F.col(f"l.{c}").alias(f"_{c}") for c in ["node", "label", *SKETCH]]))
         pairs = members.join(leaders, "band").where((F.col("label") != F.col("_label")) & _look_alike(least))
@@ -190,7 +194,7 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         homes = [labels.select(F.col("node").alias(c), F.col("label").alias(f"_{c}")) for c in "ab"]
         merged = components(found.join(homes[0], "a").join(homes[1], "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
         merged = merged.select(F.col("node").alias("label"), F.col("label").alias("_root"))
-        labels = stored(labels.join(merged, "label", "left").select("node", F.coalesce("_root", "label").alias("label")))
+        labels = stored(labels.join(merged, "label", "left").select("node", "crowd", F.coalesce("_root", "label").alias("label")))
     named = profiles.join(labels, "node", "left").withColumn(
         "_class", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")))
     least_id = named.where("_class IS NOT NULL").groupBy("_class").agg(F.min("doc_id").alias("class_id"), F.min(F.struct("doc_id", *KEY)).alias("_first"))

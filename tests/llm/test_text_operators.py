@@ -167,7 +167,7 @@ def test_crowded_buckets_lose_no_link(spark):
         words = sentence(f"chain {chain}", 300).split()
         for _ in range(40):
             for at in r.sample(range(300), 4 + 2 * chain):
-                words[at] = f"new{r.random()}"
+                words[at] = f"new{r.getrandbits(60)}"
             texts.append(" ".join(words))
     shingles = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
     home = list(range(len(texts)))
