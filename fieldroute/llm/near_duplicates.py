@@ -16,6 +16,10 @@ SHINGLE = 5
 REGISTERS, BAND_ROWS = 64, 4
 #: Two bits of each register, as two longs.
 SKETCH = ["sketch_a", "sketch_b"]
+#: About as many texts, and bytes of text, on each side of a block of comparisons.
+BLOCK_ROWS, BLOCK_BYTES = 128, 4 << 20
+#: Similarities are sums of fractions; one that equals the threshold may come out this much lower.
+ROUNDING = 1e-9
 _ELEMENT_BITS = np.uint64(50)
 
 
@@ -102,11 +106,73 @@ def _similar(least: float):
                 elements, weights, bounds = weighted_shingles(*text_buffers(coded.dictionary))
                 sets = [(elements[i:j], weights[i:j]) for i, j in zip(bounds, bounds[1:])]
                 sides.append([sets[i] for i in coded.indices.to_pylist()])
-            alike = [probability_jaccard(*x, *y) >= least for x, y in zip(*sides)]
+            alike = [probability_jaccard(*x, *y) >= least - ROUNDING for x, y in zip(*sides)]
             yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
     return run
 
 
+def bounded_similarity(a: np.ndarray, wa: np.ndarray, others: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """An upper bound of the probability Jaccard similarity of one set to each of ``others``.
+
+    It is the larger weights of common elements over the larger weights of all, which is exact if
+    common elements weigh the same in both.
+    """
+    n, sizes = len(others), [len(o[0]) for o in others]
+    b, wb, of = np.concatenate([o[0] for o in others]), np.concatenate([o[1] for o in others]), np.repeat(np.arange(n), sizes)
+    at = np.minimum(np.searchsorted(a, b), len(a) - 1)
+    common = a[at] == b
+    x, y = wa[at[common]], wb[common]
+    larger = np.bincount(of[common], np.maximum(x, y), n)
+    return larger / (wa.sum() + np.bincount(of, wb, n) - np.bincount(of[common], np.minimum(x, y), n))
+
+
+def _linked_in_block(least: float):
+    """Compares the texts of a block that ask with the others of other classes, and gives links that join all similar classes."""
+    def run(block: pa.Table) -> pa.Table:
+        sets = []
+        for part in by_size(block.combine_chunks().to_batches(), "_text"):
+            elements, weights, bounds = weighted_shingles(*text_buffers(part.column("_text")))
+            sets += [(elements[i:j], weights[i:j]) for i, j in zip(bounds, bounds[1:])]
+        node, label, band, *sketch = (block.column(c).to_numpy() for c in ["node", "label", "band", *SKETCH])
+        asks, at_home = (block.column(c).to_numpy().astype(bool) for c in ("asks", "at_home"))
+        bands = np.array(block.column("bands").to_pylist(), np.int64)
+        label, links = label.copy(), []
+        for i in np.flatnonzero(asks):
+            # Two texts that both ask elsewhere meet twice, and once in each band they share: one meeting counts.
+            rivals = np.flatnonzero(~asks & (label != label[i]) & (at_home | (node < node[i])))
+            unlike = np.bitwise_count((sketch[0][rivals] ^ sketch[0][i]) | (sketch[1][rivals] ^ sketch[1][i]))
+            rivals = rivals[unlike <= _most_unlike(least)]
+            rivals = rivals[bands[i][(bands[rivals] == bands[i]).argmax(axis=1)] == band[i]]
+            if len(rivals):
+                for j in rivals[bounded_similarity(*sets[i], [sets[j] for j in rivals]) >= least - ROUNDING]:
+                    if label[i] != label[j] and probability_jaccard(*sets[i], *sets[j]) >= least - ROUNDING:
+                        links.append((node[i], node[j]))
+                        label[label == label[j]] = label[i]
+        return pa.table({c: pa.array([x[k] for x in links], pa.int64()) for k, c in enumerate("ab")})
+    return run
+
+
+def _links_between_classes(placed: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """Links between all classes that still share a bucket, as (a, b).
+
+    In each bucket, members outside its largest class ask and all members answer. Both are dealt to blocks of
+    bounded size, so a hot bucket becomes many small groups and no pair of texts is a row.
+    """
+    placed = stored(placed.join(texts.select("node", "size"), "node"))
+    classes = placed.groupBy("band", "label").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    blocks = [F.ceil(F.greatest(n / BLOCK_ROWS, size / BLOCK_BYTES)).cast("int") for n, size in (
+        (F.sum("n") - F.max("n"), F.sum("size") - F.max_by("size", F.struct("n", "label"))), (F.sum("n"), F.sum("size")))]
+    buckets = stored(classes.groupBy("band").agg(F.count("*").alias("classes"), F.max(F.struct("n", "label"))["label"].alias("_home"),
+                                                 blocks[0].alias("_asking"), blocks[1].alias("_answering")).where("classes > 1"))
+    members = placed.join(buckets, "band").withColumn("at_home", F.col("label") == F.col("_home"))
+    mine = [F.pmod(F.xxhash64("node", F.lit(n)), F.greatest(F.col(n), F.lit(1))).cast("int") for n in ("_asking", "_answering")]
+    columns = ["band", "node", "label", "at_home", *SKETCH]
+    asking = members.where("NOT at_home").select(*columns, F.lit(True).alias("asks"), mine[0].alias("row"), F.explode(F.sequence(F.lit(0), F.col("_answering") - 1)).alias("column"))
+    answering = members.select(*columns, F.lit(False).alias("asks"), F.explode(F.sequence(F.lit(0), F.greatest("_asking", F.lit(1)) - 1)).alias("row"), mine[1].alias("column"))
+    cells = stored(asking.unionByName(answering)).join(texts.select("node", "bands", "_text"), "node")
+    return cells.groupBy("band", "row", "column").applyInArrow(_linked_in_block(least), "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The least node of the component of each linked node, as (node, label).
 
@@ -123,15 +189,19 @@ def components(links: DataFrame) -> DataFrame:
         labels = spread.join(roots, F.col("_new") == F.col("_at")).select("node", F.col("_root").alias("label"))
 
 
-def _look_alike(least: float) -> Column:
-    """Whether the sketches of two nodes leave room for a similarity of ``least``.
+def _most_unlike(least: float) -> float:
+    """Registers in which the sketches of two texts with a similarity of ``least`` may differ.
 
     A pair at ``least`` fails only if its equal registers are 5.5 standard deviations below their mean.
     """
     agree = least + (1 - least) / 4
-    enough = REGISTERS * agree - 5.5 * (REGISTERS * agree * (1 - agree)) ** 0.5
+    return REGISTERS * (1 - agree) + 5.5 * (REGISTERS * agree * (1 - agree)) ** 0.5
+
+
+def _look_alike(least: float) -> Column:
+    """Whether the sketches of two nodes leave room for a similarity of ``least``."""
     unlike = [F.col(c).bitwiseXOR(F.col(f"_{c}")) for c in SKETCH]
-    return F.bit_count(unlike[0].bitwiseOR(unlike[1])) <= REGISTERS - enough
+    return F.bit_count(unlike[0].bitwiseOR(unlike[1])) <= _most_unlike(least)
 
 
 def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
@@ -142,11 +212,10 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     node from the start. Candidates share a band of the signature. A null text, or one without words, is
     a class of its own row.
 
-    A bucket of candidates isn't expanded into pairs. In each pass, one of its classes is at home, and a few
-    members of the others lead: every member of another class than a leader's is compared with it. Then
-    the leaders leave the bucket, since nothing about them is open there, and similar classes merge. A bucket
-    is done when one class is left, so large groups of copies end early, yet no candidate pair of two
-    classes goes unseen. The first pass only merges what is plain: one leader a bucket, one comparison a node.
+    A bucket of candidates isn't expanded into pairs. First, one member of each bucket leads and each text is compared
+    with one leader, which merges what is plain. Then a few members outside the leader's class lead, and all
+    of other classes are compared with them. Small buckets end here. In the others, texts of different classes
+    are compared in blocks, so no candidate pair of two classes goes unseen.
     """
     texts = docs.select(F.col(doc_id).alias("doc_id"), *row_key(F.col(doc_id), F.col(text)), F.col(text).alias("_text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -161,40 +230,37 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     labels = stored(members.groupBy("node").agg(F.sum("count").alias("crowd")).withColumn("label", F.col("node")))
     members = members.drop("count")
     # Texts of nodes with a candidate; all later comparisons read only these.
-    wanted = labels.join(nodes, "node").select("node", "_row.*")
-    texts = stored(texts.join(wanted, KEY).dropDuplicates(["node"]).select("node", "_text"))
-    leaders_each, tried = 1, None
-    while True:
+    wanted = labels.join(nodes, "node").select("node", "_row.*", "bands")
+    texts = stored(texts.join(wanted, KEY).dropDuplicates(["node"])
+                   .select("node", "_text", "bands", F.octet_length("_text").cast("long").alias("size")))
+
+    def merged(links: DataFrame) -> DataFrame:
+        homes = [labels.select(F.col("node").alias(c), F.col("label").alias(f"_{c}")) for c in "ab"]
+        roots = components(links.join(homes[0], "a").join(homes[1], "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+        roots = roots.select(F.col("node").alias("label"), F.col("label").alias("_root"))
+        return stored(labels.join(roots, "label", "left").select("node", "crowd", F.coalesce("_root", "label").alias("label")))
+
+    for leaders_each in (1, 8):
         placed = members.join(labels, "node")
         draw = F.struct(-F.col("crowd"), F.xxhash64("node")).alias("draw")
         # Stored tables on both sides of a join let Spark split a hot bucket over tasks.
         open_ = stored(placed.groupBy("band").agg(F.min("label").alias("_x"), F.max("label").alias("_y"), F.min(F.struct(draw, "label")).alias("l"))
                        .where("_x < _y").select("band", F.col("l.label").alias("_home")))
         members = stored(placed.join(open_, "band"))
-        if members.isEmpty():
-            break
         leaders = (members if leaders_each == 1 else members.where("label <> _home")).groupBy("band", F.pmod(F.xxhash64("node", F.lit(leaders_each)), F.lit(leaders_each)))
         leaders = stored(leaders.agg(F.min(F.struct(draw, "node", "label", *SKETCH)).alias("l")).select(
             "band", "l.draw", *[F.col(f"l.{c}").alias(f"_{c}") for c in ["node", "label", *SKETCH]]))
         pairs = members.join(leaders, "band").where((F.col("label") != F.col("_label")) & _look_alike(least))
         if leaders_each == 1:
             pairs = pairs.groupBy("node").agg(F.min(F.struct("draw", "_node")).alias("l")).select("node", "l._node")
-        else:
+        else:  # nothing about these leaders is open in their buckets
             members = members.join(leaders.select("band", F.col("_node").alias("node")), ["band", "node"], "left_anti")
-        pairs = pairs.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b")).distinct()
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti") if tried else pairs)
-        tried = tried.union(pairs) if tried else pairs
+        pairs = stored(pairs.select(F.greatest("node", "_node").alias("a"), F.least("node", "_node").alias("b")).distinct())
         members = members.select("node", *SKETCH, "band")
-        leaders_each = max(8, 4 * leaders_each)
         found = (pairs.join(texts.select(F.col("node").alias("b"), F.col("_text").alias("_other")), "b")
                  .join(texts.select(F.col("node").alias("a"), "_text"), "a").select("a", "b", "_text", "_other"))
-        found = stored(found.mapInArrow(_similar(least), "a long, b long"))
-        if found.isEmpty():
-            continue
-        homes = [labels.select(F.col("node").alias(c), F.col("label").alias(f"_{c}")) for c in "ab"]
-        merged = components(found.join(homes[0], "a").join(homes[1], "b").select(F.col("_a").alias("a"), F.col("_b").alias("b")))
-        merged = merged.select(F.col("node").alias("label"), F.col("label").alias("_root"))
-        labels = stored(labels.join(merged, "label", "left").select("node", "crowd", F.coalesce("_root", "label").alias("label")))
+        labels = merged(stored(found.mapInArrow(_similar(least), "a long, b long")))
+    labels = merged(stored(_links_between_classes(members.join(labels, "node"), texts, least)))
     named = profiles.join(labels, "node", "left").withColumn(
         "_class", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")))
     least_id = named.where("_class IS NOT NULL").groupBy("_class").agg(F.min("doc_id").alias("class_id"), F.min(F.struct("doc_id", *KEY)).alias("_first"))

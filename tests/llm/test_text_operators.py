@@ -159,8 +159,10 @@ def test_near_duplicate_classes(docs, nothing):
     assert near_duplicates.duplicate_groups(nothing).count() == 0
 
 
-def test_crowded_buckets_lose_no_link(spark):
+@pytest.mark.parametrize("block_rows", [7, 128])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, block_rows):
     """Chains of edited copies: far ends are unlike, so no single leader could link a whole chain."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block_rows)
     r = random.Random(11)
     texts = []
     for chain in range(3):
@@ -188,6 +190,15 @@ def test_probability_jaccard():
     assert near_duplicates.probability_jaccard(a, np.array([1.0, 2, 3]), b, np.array([4.0, 1, 2])) == pytest.approx(plain)
 
 
+def test_bounded_similarity_is_never_too_low():
+    r = np.random.default_rng(3)
+    sets = [(np.sort(r.choice(60, n, replace=False)).astype(np.uint64), r.integers(1, top, n).astype(float)) for n in (1, 20, 40, 55) for top in (2, 3, 300)]
+    for own in sets:
+        for other, bound in zip(sets, near_duplicates.bounded_similarity(*own, sets)):
+            exact = near_duplicates.probability_jaccard(*own, *other)
+            assert bound >= exact - 1e-9 and (bound == pytest.approx(exact) or max(own[1].max(), other[1].max()) > 1)
+
+
 def test_repeated_strings_go(docs, nothing):
     seen, want = set(), []
     texts = {(i, t) for i, t, *_ in rows() if i != 5}
