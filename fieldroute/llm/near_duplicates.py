@@ -240,7 +240,7 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         roots = roots.select(F.col("node").alias("label"), F.col("label").alias("_root"))
         return stored(labels.join(roots, "label", "left").select("node", "crowd", F.coalesce("_root", "label").alias("label")))
 
-    for leaders_each in (1, 8):
+    for leaders_each in (1, 4):
         placed = members.join(labels, "node")
         draw = F.struct(-F.col("crowd"), F.xxhash64("node")).alias("draw")
         # Stored tables on both sides of a join let Spark split a hot bucket over tasks.
@@ -263,7 +263,8 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     labels = merged(stored(_links_between_classes(members.join(labels, "node"), texts, least)))
     named = profiles.join(labels, "node", "left").withColumn(
         "_class", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")))
-    least_id = named.where("_class IS NOT NULL").groupBy("_class").agg(F.min("doc_id").alias("class_id"), F.min(F.struct("doc_id", *KEY)).alias("_first"))
+    # Stored, so that Spark can split the join of a class that holds a large share of all rows.
+    least_id = stored(named.where("_class IS NOT NULL").groupBy("_class").agg(F.min("doc_id").alias("class_id"), F.min(F.struct("doc_id", *KEY)).alias("_first")))
     own = F.col("_class").isNull()
     return named.join(least_id, "_class", "left").select(
         "doc_id", F.when(own, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), *KEY,
