@@ -19,8 +19,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Adds counts of words, symbols, repeated lines and repeated five-word windows to ``docs``.
 
     Words are runs of characters other than blank, tab, line feed, vertical tab, form feed and
-    carriage return. ``_signature`` is the least window hash of the text: copies with a few edits
-    mostly share it. A null text measures like an empty one.
+    carriage return. A null text measures like an empty one.
     """
     spaces = "\t\n\x0b\f\r"
     flat = F.translate(F.coalesce(F.col(text), F.lit("")), spaces, " " * len(spaces))
@@ -41,7 +40,6 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     placed = F.sort_array(F.transform("_windows", lambda x, i: F.struct(x.alias("w"), i.alias("i"))))
     docs = docs.withColumns({
         "_placed": F.when(again, placed),
-        "_signature": F.coalesce(F.array_min("_windows"), F.xxhash64(text)),
         "n_dup_lines": (F.size("_written") - F.size(F.array_distinct("_written"))).cast("long"),
     }).drop("_windows")
     same = lambda x, i: F.coalesce(F.get("_placed", i)["w"] == x["w"], F.lit(False))
@@ -59,7 +57,7 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Lines are compared in lower case with blanks joined. On each host, a line is boilerplate if at
     least ``min_documents`` documents and more than ``max_share`` of the host's documents hold it.
-    Documents with the same signature count once: a line is not boilerplate because the whole
+    Documents whose lines are all equal count once: a line is not boilerplate because the whole
     document has been copied, which is a matter for deduplication. A document is rejected if it fails
     the base rules (under ``min_words`` words, or over a fifth of its words in repeated windows), or if
     its words outside boilerplate are fewer than ``min_words`` or than ``min_left`` of all.
@@ -71,15 +69,15 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     tidy = lambda line: F.lower(F.regexp_replace(F.trim(line), "\\s+", " "))
     words = lambda line: F.size(F.array_remove(F.split(line, " "), ""))
     profile = text_measures(source, "_text").withColumn("_tidy", F.transform("_written", tidy)).select(
-        "doc_id", "_host", *KEY, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "_signature",
+        "doc_id", "_host", *KEY, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         F.transform("_tidy", lambda x: F.struct(F.xxhash64(x).alias("line"), words(x).alias("words"))).alias("_lines"))
     # A few numbers for each line are left of the texts; they are written once and read three times.
-    profile = materialize(profile.withColumn("_row", F.monotonically_increasing_id()))
-    lines = profile.select("_row", "_host", "_signature", F.explode("_lines").alias("l")).select(
-        "_row", F.coalesce("_host", F.lit("")).alias("_host"), F.col("_host").isNull().alias("_no_host"), "_signature", "l.*")
+    profile = materialize(profile.withColumns({"_row": F.monotonically_increasing_id(), "_content": F.xxhash64("_lines")}))
+    lines = profile.select("_row", "_host", "_content", F.explode("_lines").alias("l")).select(
+        "_row", F.coalesce("_host", F.lit("")).alias("_host"), F.col("_host").isNull().alias("_no_host"), "_content", "l.*")
     by_host = ["_host", "_no_host"]
-    documents = lines.select(*by_host, "_signature").distinct().groupBy(*by_host).agg(F.count("*").alias("documents"))
-    common = (lines.select(*by_host, "line", "_signature").distinct().groupBy(*by_host, "line").agg(F.count("*").alias("holders"))
+    documents = lines.select(*by_host, "_content").distinct().groupBy(*by_host).agg(F.count("*").alias("documents"))
+    common = (lines.select(*by_host, "line", "_content").distinct().groupBy(*by_host, "line").agg(F.count("*").alias("holders"))
               .where(F.col("holders") >= min_documents).join(documents, by_host)
               .where(F.col("holders") > max_share * F.col("documents")).select(*by_host, "line"))
     # A boilerplate line is by nature a hot key, so its rows are dealt over several salts.
@@ -89,7 +87,7 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               .join(common, [*by_host, "line", "_salt"]).groupBy("_row").agg(F.sum("words").alias("n_shared_words")))
     left = F.col("n_words") - F.col("n_shared_words")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (profile.drop("_lines", "_signature").join(shared, "_row", "left")
+    return (profile.drop("_lines", "_content").join(shared, "_row", "left")
             .withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)).cast("long"))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & ((F.col("n_shared_words") == 0) | (left >= min_words) & (left >= min_left * F.col("n_words"))))

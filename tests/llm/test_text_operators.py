@@ -66,6 +66,13 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert {r.doc_id for r in judged.where("kept").collect()} == set(range(60, 90))
 
 
+def test_pages_with_a_long_shared_passage_count_one_by_one(spark):
+    notice = sentence("notice", 100)
+    pages = [(i, f"{notice}\n{sentence(i, 16)}", "h") for i in range(40)]
+    judged = quality.judge_documents(spark.createDataFrame(pages, "doc_id long, text string, source string")).collect()
+    assert [(r.n_shared_words, r.kept) for r in judged] == [(100, False)] * 40
+
+
 def test_contamination(spark, docs, nothing):
     items = [(1, sentence(1, 40)[:150]), (2, "short"), (3, None), (4, "never seen anywhere here"), (2, "short")]
     low = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
