@@ -19,8 +19,12 @@ _name_end = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-
 _ip = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _card = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _phone = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-#: Numbers in looser forms, and addresses with a spelled-out at sign.
-_number = re.compile(r"(?<![0-9A-Za-z.+-])\(?[0-9][0-9\x20().-]{8,}+(?![A-Za-z])")
+#: Digits with blanks and marks between them, up to the last digit: one number or several side by side.
+_digit_run = re.compile(r"(?<![0-9A-Za-z.+-])\(?[0-9]++(?:[\x20().-]++[0-9]++)*+")
+#: The usual groups of cards and phones, which tell where a number ends inside such a run.
+_grouped = re.compile(r"""(?<![0-9])(?:[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?:\1[0-9]{3}(?![\x20().-]*[0-9]))?|[0-9]{4}([\x20-]?)[0-9]{6}\2[0-9]{5}
+    |(?:(?:00[1-9][0-9]{0,2}|1)[\x20.-])?(?:\([0-9]{3}\)[\x20.-]?|[0-9]{3}[\x20.-]?)[0-9]{3}[\x20.-]?[0-9]{4})(?![0-9])""", re.VERBOSE)
+#: Addresses with a spelled-out at sign.
 _spelled = re.compile(r"\x20?(?:\[at\]|\(at\))\x20?[A-Za-z0-9-]++(?:\x20?(?:\[dot\]|\(dot\)|\.)\x20?[A-Za-z0-9-]++)++", re.IGNORECASE)
 
 #: Words before a span that speak for its kind.
@@ -58,6 +62,30 @@ def patterned(text: str) -> list[Span]:
     return spans + [("phone", *m.span()) for m in _phone.finditer(text) if 10 <= len(_digits(m[0])) <= 15]
 
 
+def _numbers(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The numbers of 10 to 19 digits in a run of digits and separators.
+
+    Numbers in the usual groups are told apart first. What lies between them is one number if it has
+    no more than 19 digits; otherwise a number ends at the first blank after its tenth digit.
+    """
+    if "a" <= text[end:end + 1].lower() <= "z":  # the last word of the run isn't a number, as in "3rd"
+        end = max(start, text.rfind(" ", start, end))
+    gaps, free = [], start
+    for m in _grouped.finditer(text, start, end):
+        yield m.span()
+        gaps.append((free, m.start()))
+        free = m.end()
+    for a, b in [*gaps, (free, end)]:
+        whole = len(_digits(text[a:b])) <= 19
+        first, n = a, 0
+        for word in re.finditer(r"[^\x20]+", text[a:b]):
+            n += len(_digits(word[0]))
+            if not whole and n >= 10:
+                yield first, a + word.end()
+                first, n = a + word.end(), 0
+        yield first, b
+
+
 def loose(text: str) -> list[Span]:
     """Spans that may be personal data though no strict pattern takes them."""
     spans, free = [], 0
@@ -66,11 +94,15 @@ def loose(text: str) -> list[Span]:
         free = m.end()
         if start < m.start():
             spans.append(("email", start, m.end()))
-    for m in _number.finditer(text):
-        value = m[0].rstrip(" ().-")
-        n = len(_digits(value))
-        if 10 <= n <= 19:
-            spans.append(("phone" if n < 14 else "card", m.start(), m.start() + len(value)))
+    for m in _digit_run.finditer(text):
+        if m.end() - m.start() < 10:
+            continue
+        for a, b in _numbers(text, *m.span()):
+            value = text[a:b].rstrip(" ().-")
+            a, value = a + len(value) - len(value.lstrip(" ).-")), value.lstrip(" ).-")
+            n = len(_digits(value))
+            if 10 <= n <= 19:
+                spans.append(("phone" if n < 14 else "card", a, a + len(value)))
     return spans
 
 

@@ -106,6 +106,15 @@ def test_personal_data():
     assert truth[0] > 0.9 and truth[2] < 0.1
 
 
+@pytest.mark.parametrize("text, want", [  # all numbers are invented
+    ("call 555-010-9999 today", ["555-010-9999"]), ("555-010-9999. Then", ["555-010-9999"]), ("on 5550109999a no", []),
+    ("212-555-0100 212-555-0101", ["212-555-0100", "212-555-0101"]), ("212 555 0100 3rd floor", ["212 555 0100"]),
+    ("4111 1111 1111 1112 (212) 555-0100 ok", ["4111 1111 1111 1112", "(212) 555-0100"]), ("6011 1111 1111 1111 123 ok", ["6011 1111 1111 1111 123"]),
+    ("030 12345678 030 12345679 or", ["030 12345678", "030 12345679"]), ("ring 0171 123 45 67 89.", ["0171 123 45 67 89"]), ("1 2 3 of 4", [])])
+def test_loose_numbers_in_sentences_and_lists(text, want):
+    assert [text[a:b] for _, a, b in sorted(personal.loose(text), key=lambda s: s[1])] == want
+
+
 def test_secrets(spark):
     r = random.Random(5)  # all credentials here are random strings
     made = ["".join(r.choices("0123456789abcdef", k=40)) for _ in range(300)]
