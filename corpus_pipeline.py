@@ -10,7 +10,7 @@ from fieldroute.sources.output import scratch_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that fail the quality rules."""
+    """Drops documents that fail the quality rules, and boilerplate lines from the others."""
     return quality.keep_good(docs)
 
 

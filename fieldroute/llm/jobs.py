@@ -19,9 +19,10 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
-    """Quality measures and verdict of each document."""
-    return quality.judge_documents(table(spark, base, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_shared_words")
+    """Quality measures and verdict of each document, and a digest of its text without boilerplate lines if it is kept."""
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_shared_words"]
+    return quality.clean_documents(table(spark, base, "documents")).select(
+        "doc_id", *[f"_verdict.{m}" for m in measures], F.when(F.col("_verdict.kept"), F.sha2("text", 256)).alias("text_sha256"))
 
 
 def _span_digest(found: DataFrame, kinds: list[str], listed: list[str]) -> DataFrame:

@@ -50,10 +50,20 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("n_repeat_words", F.coalesce(_sum(covered), F.lit(0)).cast("long")).drop("_starts")
 
 
+def _tidy(line: Column) -> Column:
+    return F.lower(F.regexp_replace(F.trim(line), "\\s+", " "))
+
+
+def without_lines(text: Column, lines: Column) -> Column:
+    """``text`` without the lines whose hashes are in ``lines``; a null array takes nothing away."""
+    left = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(lines, F.xxhash64(_tidy(x))))
+    return F.when(lines.isNull(), text).otherwise(F.array_join(left, "\n"))
+
+
 def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
                     min_documents: int = 20, max_share: float = 0.01, min_words: int = 10,
                     min_left: float = 0.3) -> DataFrame:
-    """One row per row of ``docs``: its measures, ``base_failed``, ``n_shared_words`` and ``kept``.
+    """One row per row of ``docs``: its measures, ``base_failed``, ``n_shared_words``, ``shared_lines`` and ``kept``.
 
     Lines are compared in lower case with blanks joined. On each host, a line is boilerplate if at
     least ``min_documents`` documents and more than ``max_share`` of the host's documents hold it.
@@ -61,14 +71,14 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     document has been copied, which is a matter for deduplication. A document is rejected if it fails
     the base rules (under ``min_words`` words, or over a fifth of its words in repeated windows), or if
     its words outside boilerplate are fewer than ``min_words`` or than ``min_left`` of all.
+    ``shared_lines`` has the hashes of its boilerplate lines for :func:`without_lines`, or null.
 
     A null host is a host of its own; a null or empty text has no words and is rejected.
     """
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(host).alias("_host"), F.col(text).alias("_text"),
                          *row_key(F.col(doc_id), F.col(host), F.col(text)))
-    tidy = lambda line: F.lower(F.regexp_replace(F.trim(line), "\\s+", " "))
     words = lambda line: F.size(F.array_remove(F.split(line, " "), ""))
-    profile = text_measures(source, "_text").withColumn("_tidy", F.transform("_written", tidy)).select(
+    profile = text_measures(source, "_text").withColumn("_tidy", F.transform("_written", _tidy)).select(
         "doc_id", "_host", *KEY, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         F.transform("_tidy", lambda x: F.struct(F.xxhash64(x).alias("line"), words(x).alias("words"))).alias("_lines"))
     # A few numbers for each line are left of the texts; they are written once and read three times.
@@ -84,7 +94,8 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     salts = 16
     common = common.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     shared = (lines.withColumn("_salt", F.pmod(F.col("_row"), F.lit(salts)).cast("int"))
-              .join(common, [*by_host, "line", "_salt"]).groupBy("_row").agg(F.sum("words").alias("n_shared_words")))
+              .join(common, [*by_host, "line", "_salt"]).groupBy("_row")
+              .agg(F.sum("words").alias("n_shared_words"), F.sort_array(F.collect_set("line")).alias("shared_lines")))
     left = F.col("n_words") - F.col("n_shared_words")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (profile.drop("_lines", "_content").join(shared, "_row", "left")
@@ -94,8 +105,18 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .drop("_row", "_host"))
 
 
+def clean_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", **rules) -> DataFrame:
+    """The rows of ``docs`` with their boilerplate lines taken out of ``text``, and a column ``_verdict``.
+
+    ``_verdict`` is a struct of what :func:`judge_documents` says of the row, under the same ``rules``.
+    """
+    judged = judge_documents(docs, doc_id, text, host, **rules)
+    # Rows that agree in id, host and text share their verdict, so any one of them will do.
+    judged = judged.dropDuplicates(KEY).select(*KEY, F.struct(*[c for c in judged.columns if c not in KEY]).alias("_verdict"))
+    keyed = docs.withColumns(dict(zip(KEY, row_key(F.col(doc_id), F.col(host), F.col(text)))))
+    return keyed.join(judged, KEY).withColumn(text, without_lines(F.col(text), F.col("_verdict.shared_lines"))).drop(*KEY)
+
+
 def keep_good(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source", **rules) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_documents` keeps, with all their columns."""
-    kept = judge_documents(docs, doc_id, text, host, **rules).where("kept").select(*KEY).distinct()
-    key = row_key(F.col(doc_id), F.col(host), F.col(text))
-    return docs.join(kept, (kept[KEY[0]] == key[0]) & (kept[KEY[1]] == key[1]), "left_semi")
+    """The rows of ``docs`` that :func:`judge_documents` keeps, with all their columns and without boilerplate lines."""
+    return clean_documents(docs, doc_id, text, host, **rules).where("_verdict.kept").select(*docs.columns)

@@ -73,6 +73,15 @@ def test_pages_with_a_long_shared_passage_count_one_by_one(spark):
     assert [(r.n_shared_words, r.kept) for r in judged] == [(100, False)] * 40
 
 
+def test_kept_texts_lose_their_shared_lines(spark):
+    own = [f"{sentence(i, 30)}\n\n {sentence(i + 500, 9)}" for i in range(30)]
+    texts = [t.replace("\n\n", "\nAll rights are   kept by nobody\n\n") for t in own] + ["all rights are kept by nobody", None]
+    df = spark.createDataFrame([(i, t, "h", "x") for i, t in enumerate(texts)] + [(0, texts[0], "h", "x")], "doc_id long, text string, source string, kept string")
+    good = quality.keep_good(df)
+    assert good.columns == df.columns
+    assert in_order(map(tuple, good.collect())) == in_order((i, own[i], "h", "x") for i in [0, *range(30)])
+
+
 def test_contamination(spark, docs, nothing):
     items = [(1, sentence(1, 40)[:150]), (2, "short"), (3, None), (4, "never seen anywhere here"), (2, "short")]
     low = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
