@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fieldroute.sources.output import scratch_dir
 
@@ -63,3 +66,44 @@ def by_size(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20,
             stop = min(max(start + 1, int(np.searchsorted(ends, before + most, "right"))), start + rows)
             yield batch.slice(start, stop - start)
             start = stop
+
+
+def arrow_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches as tuples, one batch in memory at a time."""
+    for batch in batches:
+        yield from zip(*[column.to_pylist() for column in batch.columns])
+
+
+def arrow_batches(rows: Iterable[tuple], schema: pa.Schema, most: int = 4096) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of at most ``most`` rows."""
+    held = []
+
+    def batch():
+        return pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*held), schema)], schema=schema)
+
+    for row in rows:
+        held.append(row)
+        if len(held) == most:
+            yield batch()
+            held = []
+    if held:
+        yield batch()
+
+
+def joined_digests(lines: DataFrame, key: list[str], order: list[str], line: str, separator: str) -> DataFrame:
+    """SHA-256 in lower-case hex of each key's ``line`` values, joined by ``separator`` in the given order.
+
+    The lines stream through the hash, so a key may have any number of them. A null line counts as empty.
+    """
+    schema = lines.select(*key).withColumn("sha256", F.lit("")).schema
+    arrow = to_arrow_schema(schema)
+
+    def hashed(batches):
+        for key, rows in groupby(arrow_rows(batches), lambda row: row[:-1]):
+            digest = hashlib.sha256()
+            for i, row in enumerate(rows):
+                digest.update(((separator if i else "") + (row[-1] or "")).encode())
+            yield *key, digest.hexdigest()
+
+    placed = lines.repartition(*key).sortWithinPartitions(*key, *order).select(*key, line)
+    return placed.mapInArrow(lambda batches: arrow_batches(hashed(batches), arrow), schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldroute.llm import decontaminate, packing, personal, quality, secrets, shards
+from fieldroute.llm import decontaminate, packing, page_text, personal, quality, secrets, shards
 from fieldroute.llm import near_duplicates as groups
 from fieldroute.llm import repeated_text as repeats
 from fieldroute.llm.common import table
@@ -77,3 +77,8 @@ def repeated_text(spark: SparkSession, base: str) -> DataFrame:
     found = repeats.without_repeats(table(spark, base, "documents"))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
                         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of each page and its length in code points."""
+    return page_text.main_texts(table(spark, base, "pages")).withColumn("n_chars", F.length("text").cast("long"))
