@@ -83,11 +83,21 @@ def invoiced_order_items(headers: DataFrame, lines: DataFrame, as_of) -> DataFra
     return order_items(headers, lines, as_of, METRIC_MONTHS)
 
 
+def order_products(items: DataFrame) -> DataFrame:
+    """One row per customer, order, rep and product, with the columns that order and product totals are made of.
+
+    These rows can stand for ``items`` in both; ``lines`` counts the items behind each.
+    """
+    return items.groupBy(*KEY, "order_id", "rep_id", "product_id").agg(
+        F.max("order_date").alias("order_date"), F.sum("amount").cast("decimal(28,2)").alias("amount"),
+        F.sum("quantity").cast("decimal(28,2)").alias("quantity"), F.count(F.lit(1)).alias("lines"))
+
+
 def order_totals(items: DataFrame) -> DataFrame:
     """Per (customer, store, order, rep): latest date, exact value and distinct products."""
     return (items.groupBy(*KEY, "order_id", "rep_id")
             .agg(F.max("order_date").alias("order_date"),
-                 F.sum("amount").alias("order_value"),
+                 F.sum("amount").cast("decimal(28,2)").alias("order_value"),
                  F.count_distinct("product_id").alias("distinct_products")))
 
 

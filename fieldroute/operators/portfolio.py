@@ -98,7 +98,12 @@ def owners_with_metrics(headers: DataFrame, lines: DataFrame, as_of) -> DataFram
 def customer_portfolio(headers: DataFrame, lines: DataFrame, customers: DataFrame, reps: DataFrame,
                        exclusions: DataFrame, as_of, ranked: bool = True) -> DataFrame:
     """Active customers with owner, master data and worth, ranked within each rep by revenue."""
-    cand = portfolio_candidates(owners_with_metrics(headers, lines, as_of), customers, reps, exclusions)
+    return portfolio_of(owners_with_metrics(headers, lines, as_of), customers, reps, exclusions, ranked)
+
+
+def portfolio_of(owners: DataFrame, customers: DataFrame, reps: DataFrame, exclusions: DataFrame, ranked: bool = True) -> DataFrame:
+    """The portfolio for customers whose owner and metrics are known."""
+    cand = portfolio_candidates(owners, customers, reps, exclusions)
     kept = cand.filter(F.col("exclusion_reason").isNull())
     out = kept.select(
         "rep_id", "rep_name", "territory", *KEY, "name", "city", "latitude", "longitude",

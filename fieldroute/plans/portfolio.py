@@ -11,6 +11,7 @@ from fieldroute import DEFAULT_AS_OF
 from fieldroute.functions.columns import local_timestamp
 from fieldroute.operators import orders as O
 from fieldroute.operators import portfolio as P
+from fieldroute.plans.order_store import sold_items, sold_products
 from fieldroute.session import materialize
 from fieldroute.sources.output import mark_current, new_version_dir, scratch_dir
 from fieldroute.sources.snapshots import read_snapshot, write_snapshot
@@ -24,27 +25,31 @@ class EmptyPortfolioError(RuntimeError):
     """The portfolio came out empty; nothing was published."""
 
 
-def build_portfolio(t: Tables, as_of=DEFAULT_AS_OF, ranked: bool = True) -> DataFrame:
-    return P.customer_portfolio(t.order_headers, t.order_lines, t.customer_master, t.rep_master,
-                                t.routing_exclusions, as_of, ranked=ranked)
+def build_portfolio(t: Tables, as_of=DEFAULT_AS_OF, ranked: bool = True, sold: DataFrame | None = None) -> DataFrame:
+    """The portfolio at ``as_of``, from ``sold`` if the job already has the 12 months' items or their ``order_products``."""
+    items = sold_items(t, as_of) if sold is None else sold
+    owners = O.metrics_and_owner(O.order_totals(items), as_of)
+    return P.portfolio_of(owners, t.customer_master, t.rep_master, t.routing_exclusions, ranked)
 
 
-def shared_portfolio(t: Tables, as_of=DEFAULT_AS_OF, ranked: bool = False) -> DataFrame:
+def shared_portfolio(t: Tables, as_of=DEFAULT_AS_OF, ranked: bool = False, sold: DataFrame | None = None) -> DataFrame:
     """The portfolio computed once and checkpointed to the session's shared checkpoint folder.
 
     Jobs that read the portfolio through several branches (points, homes, calendars,
     keys) use this copy, so the order aggregation behind it runs once per job
     instead of once per branch. It holds one row per owned customer.
     """
-    return materialize(build_portfolio(t, as_of, ranked=ranked))
+    return materialize(build_portfolio(t, as_of, ranked=ranked, sold=sold))
 
 
-def customer_portfolio(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, erp_dir: str | None = None) -> DataFrame:
+def customer_portfolio(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, erp_dir: str | None = None,
+                       order_store: str | None = None) -> DataFrame:
     """Active customers with owning rep, master data and 12-month worth, ranked within each rep.
 
-    ``erp_dir`` points at normalized ERP tables (see ``erp_extract_ingest``) to read them pruned.
+    ``erp_dir`` points at normalized ERP tables (see ``erp_extract_ingest``) to read them pruned,
+    ``order_store`` at an order store (see ``order_history_store``) to read only the 12 months' lines.
     """
-    return build_portfolio(Tables(spark, base_dir, erp_dir), as_of)
+    return build_portfolio(Tables(spark, base_dir, erp_dir, order_store), as_of)
 
 
 def portfolio_snapshot(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
@@ -81,9 +86,9 @@ def excluded_portfolio_rows(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS
 def owner_revenue_split(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per portfolio customer, revenue sold by the owner versus by other reps."""
     t = Tables(spark, base_dir)
-    portfolio = build_portfolio(t, as_of, ranked=False).select(*KEY, F.col("rep_id").alias("owner"))
-    totals = O.order_totals(O.invoiced_order_items(t.order_headers, t.order_lines, as_of))
-    per_rep = totals.groupBy(*KEY, "rep_id").agg(F.sum("order_value").alias("value"))
+    sold = sold_products(t, as_of)
+    portfolio = build_portfolio(t, as_of, ranked=False, sold=sold).select(*KEY, F.col("rep_id").alias("owner"))
+    per_rep = sold.groupBy(*KEY, "rep_id").agg(F.sum("amount").alias("value"))
     joined = portfolio.join(per_rep, KEY, "left")
     own = F.col("rep_id") == F.col("owner")
     zero = F.lit(0).cast("decimal(28,2)")

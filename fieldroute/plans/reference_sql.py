@@ -605,6 +605,11 @@ SELECT rep_id, strftime(order_date, '%Y-%m') AS month, CAST(sum(amount) AS DECIM
        count(DISTINCT product_id) AS products
 FROM all_items GROUP BY rep_id, month"""
 
+ORDER_HISTORY_STORE_SQL = "WITH " + _ITEMS + """
+SELECT strftime(order_date, '%Y-%m') AS month, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS amount
+FROM all_items GROUP BY month"""
+
 NESTED_PRODUCT_MIX_SQL = "WITH " + _MIX_PORTFOLIO + """
 SELECT m.customer_id || '_' || m.store_id AS customer_key,
        list({'p': m.product_id, 'd': replace(m.description, '"', ''''), 'v': m.monthly_value,

@@ -91,13 +91,15 @@ class Tables:
     """Lazy access to the input tables of one folder; nothing is read until an action.
 
     ``erp_dir``, when given, is where the five ERP tables are read from instead,
-    typically the ``normalized`` output of ``erp_extract_ingest``.
+    typically the ``normalized`` output of ``erp_extract_ingest``. ``order_store`` is
+    the folder of an order store, whose rows then stand for the order tables.
     """
 
-    def __init__(self, spark: SparkSession, base_dir: str, erp_dir: str | None = None):
+    def __init__(self, spark: SparkSession, base_dir: str, erp_dir: str | None = None, order_store: str | None = None):
         self.spark = spark
         self.base_dir = base_dir
         self.erp_dir = erp_dir
+        self.order_store = order_store
 
     def raw(self, name: str) -> DataFrame:
         folder = self.erp_dir if (self.erp_dir and name in ERP_TABLES) else self.base_dir
