@@ -11,8 +11,8 @@ _SLICE_SHIFT = 33  # monotonically_increasing_id puts the partition id above bit
 
 
 def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[Column], name: str = "rank",
-                num_partitions: int | None = None) -> DataFrame:
-    """Adds a 1-based gapless row number within ``group_cols`` in ``order_cols`` order.
+                num_partitions: int | None = None, dtype: str = "int") -> DataFrame:
+    """Adds a 1-based gapless row number of type ``dtype`` within ``group_cols`` in ``order_cols`` order.
 
     ``order_cols`` together with ``group_cols`` should form a total order so the result
     is deterministic. A window partitioned by the group would send every row of a
@@ -38,5 +38,5 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[Column],
     s = slices.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(group_cols)], "_slice", "_first", "_offset")
     cond = [ordered[c].eqNullSafe(s[f"_g{i}"]) for i, c in enumerate(group_cols)] + [ordered["_slice"] == s["_slice"]]
     ranked = ordered.join(s, cond, "inner").drop(s["_slice"]).drop(*[f"_g{i}" for i in range(len(group_cols))])
-    ranked = ranked.withColumn(name, (F.col("_rid") - F.col("_first") + F.col("_offset") + 1).cast("int"))
+    ranked = ranked.withColumn(name, (F.col("_rid") - F.col("_first") + F.col("_offset") + 1).cast(dtype))
     return ranked.drop("_rid", "_slice", "_first", "_offset")
