@@ -45,7 +45,7 @@ def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of the ``size`` words from each word on, and whether these all lie in its text."""
     total = np.zeros(len(hashes), np.uint64)
-    for i in range(size):
+    for i in range(min(size, len(hashes))):
         total[:len(hashes) - i] = mix(total[:len(hashes) - i] + hashes[i:] + np.uint64(i + 1))
     inside = np.arange(len(hashes)) + size <= np.repeat(first[1:], np.diff(first))
     return total, inside
