@@ -51,7 +51,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _tidy(line: Column) -> Column:
-    return F.lower(F.regexp_replace(F.trim(line), "\\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(line, "\\s+", " ")))
 
 
 def without_lines(text: Column, lines: Column) -> Column:
@@ -80,10 +80,10 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     words = lambda line: F.size(F.array_remove(F.split(line, " "), ""))
     profile = text_measures(source, "_text").withColumn("_tidy", F.transform("_written", _tidy)).select(
         "doc_id", "_host", *KEY, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.transform("_tidy", lambda x: F.struct(F.xxhash64(x).alias("line"), words(x).alias("words"))).alias("_lines"))
-    # A few numbers for each line are left of the texts; they are written once and read three times.
+        F.transform("_tidy", lambda x: F.xxhash64(x)).alias("_lines"), F.transform("_tidy", words).alias("_line_words"))
+    # Two numbers for each line are left of the texts; they are written once and read three times.
     profile = materialize(profile.withColumns({"_row": F.monotonically_increasing_id(), "_content": F.xxhash64("_lines")}))
-    lines = profile.select("_row", "_host", "_content", F.explode("_lines").alias("l")).select(
+    lines = profile.select("_row", "_host", "_content", F.explode(F.arrays_zip(F.col("_lines").alias("line"), F.col("_line_words").alias("words"))).alias("l")).select(
         "_row", F.coalesce("_host", F.lit("")).alias("_host"), F.col("_host").isNull().alias("_no_host"), "_content", "l.*")
     by_host = ["_host", "_no_host"]
     documents = lines.select(*by_host, "_content").distinct().groupBy(*by_host).agg(F.count("*").alias("documents"))
@@ -98,7 +98,7 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
               .agg(F.sum("words").alias("n_shared_words"), F.sort_array(F.collect_set("line")).alias("shared_lines")))
     left = F.col("n_words") - F.col("n_shared_words")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (profile.drop("_lines", "_content").join(shared, "_row", "left")
+    return (profile.drop("_lines", "_line_words", "_content").join(shared, "_row", "left")
             .withColumn("n_shared_words", F.coalesce("n_shared_words", F.lit(0)).cast("long"))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & ((F.col("n_shared_words") == 0) | (left >= min_words) & (left >= min_left * F.col("n_words"))))
