@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -84,6 +85,9 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed = signatures(elements, weights, bounds)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(elements * np.uint64(2) + mix(weights.astype(np.uint64))))])
         content = mix(total[bounds[1:]] - total[bounds[:-1]] + np.diff(bounds).astype(np.uint64))
+        # Texts without words are compared as a whole.
+        for row in np.flatnonzero(np.diff(bounds) == 0):
+            content[row] = int.from_bytes(hashlib.blake2b((batch.column("_text")[row].as_py() or "").encode(), digest_size=8).digest(), "little")
         bands = np.zeros((batch.num_rows, REGISTERS // BAND_ROWS), np.uint64)
         for i in range(BAND_ROWS):
             bands = mix(bands + signed[:, i::BAND_ROWS] + np.uint64(i + 1))
@@ -92,7 +96,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = [pa.array(((signed >> np.uint64(i) & np.uint64(1)) << places).sum(axis=1, dtype=np.uint64).view(np.int64)) for i in (0, 1)]
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(bands) + 1) * bands.shape[1], pa.int32()), pa.array(bands.ravel().view(np.int64)))
         yield pa.RecordBatch.from_arrays(
-            [*[batch.column(c) for c in ("doc_id", *KEY)], pa.array(content.view(np.int64)), pa.array(np.diff(bounds)), *sketch, lists],
+            [*[batch.column(c) for c in ("doc_id", *KEY)], pa.array(content.view(np.int64), mask=batch.column("_text").is_null().to_numpy(zero_copy_only=False)), pa.array(np.diff(bounds)), *sketch, lists],
             ["doc_id", *KEY, "node", "n_shingles", *SKETCH, "bands"])
 
 
@@ -209,8 +213,8 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Two texts are linked if the probability Jaccard similarity of their five-word shingles, weighted by
     count, is at least ``least``; a class is a connected component. Texts with the same shingles are one
-    node from the start. Candidates share a band of the signature. A null text, or one without words, is
-    a class of its own row.
+    node from the start. Candidates share a band of the signature. Texts without words
+    share a class if they are equal. Each null text is a class of its own.
 
     A bucket of candidates isn't expanded into pairs. First, one member of each bucket leads and each text is compared
     with one leader, which merges what is plain. Then a few members outside the leader's class lead, and all
@@ -261,8 +265,7 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                  .join(texts.select(F.col("node").alias("a"), "_text"), "a").select("a", "b", "_text", "_other"))
         labels = merged(stored(found.mapInArrow(_similar(least), "a long, b long")))
     labels = merged(stored(_links_between_classes(members.join(labels, "node"), texts, least)))
-    named = profiles.join(labels, "node", "left").withColumn(
-        "_class", F.when(F.col("n_shingles") > 0, F.coalesce("label", "node")))
+    named = profiles.join(labels, "node", "left").withColumn("_class", F.coalesce("label", "node"))
     # Stored, so that Spark can split the join of a class that holds a large share of all rows.
     least_id = stored(named.where("_class IS NOT NULL").groupBy("_class").agg(F.min("doc_id").alias("class_id"), F.min(F.struct("doc_id", *KEY)).alias("_first")))
     own = F.col("_class").isNull()
