@@ -30,8 +30,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Gives each piece of each document its place in a training sequence."""
-    return packing.packed_pieces(docs)
+    """Cuts documents into pieces of token ids and gives each its place in a training sequence."""
+    return packing.packed_sequences(docs)
 
 
 STAGES = [

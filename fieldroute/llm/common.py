@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby
@@ -51,6 +52,13 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system: Spark keeps idle Python workers, which would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def by_size(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20, rows: int = 8192) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that each holds at most ``rows`` rows and ``most`` bytes of text, or is a single row.
 
@@ -66,6 +74,7 @@ def by_size(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 << 20,
             stop = min(max(start + 1, int(np.searchsorted(ends, before + most, "right"))), start + rows)
             yield batch.slice(start, stop - start)
             start = stop
+    release_memory()
 
 
 def arrow_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldroute.llm.common import by_size, text_buffers
+from fieldroute.llm.common import by_size, stored, text_buffers
 from fieldroute.operators.ranking import rank_within
 from fieldroute.session import materialize
 
@@ -31,7 +31,7 @@ class WordTokenizer:
     and kept (up to ``most`` words) for as long as the worker process lives.
     """
 
-    def __init__(self, definition: str, most: int = 500_000):
+    def __init__(self, definition: str, most: int = 200_000):
         self.definition, self.most = definition, most
         self.tokenizer, self.known = None, {}
 
@@ -161,7 +161,7 @@ def pack(pieces: DataFrame, order: list[Column], capacity: int = 2048) -> DataFr
     Pieces are range-sorted by length and ``order``, which numbers those of one length even if they are a
     large share of all. Offsets are gapless from 0 in each sequence; sequence ids are gapless from 0 too.
     """
-    ranked = rank_within(pieces, ["length"], order, "_rank")
+    ranked = rank_within(pieces, ["length"], order, "_rank", dtype="long")
     counts = {r[0]: r[1] for r in pieces.groupBy("length").count().collect()}
     plan = best_fit(counts, capacity)
     keys = (plan[:, 0] << 48) + plan[:, 1]
@@ -181,6 +181,17 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def packed_sequences(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """The pieces of all documents with their token ids and their places in training sequences.
+
+    Ids are written once; only lengths and places are sorted and matched, then joined back to them.
+    """
+    pieces = token_pieces(docs, tokenizer_file or default_tokenizer()).withColumn("_piece_row", F.monotonically_increasing_id())
+    pieces = stored(pieces)
+    places = pack(pieces.select("_piece_row", "length"), [F.col("_piece_row")]).drop("length")
+    return pieces.join(places, "_piece_row").drop("_piece_row")
+
+
 def packed_pieces(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum of its ids in place of the ids."""
     pieces = token_pieces(docs, tokenizer_file or default_tokenizer())

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldroute.llm.common import by_size
 from fieldroute.llm.spans import Span, outside
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -186,7 +187,7 @@ def learn_spans(docs: DataFrame, text: str = "text") -> Classifier | None:
     names = ["kind", "apart", "bracket", "plus", "size", "form", "listed", "context"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, "_text"):
             rows = []
             for t in batch.column("_text").to_pylist():
                 if t:
@@ -210,7 +211,7 @@ def learn_spans(docs: DataFrame, text: str = "text") -> Classifier | None:
 
 
 def find_personal(text: str | None, classifier: Classifier | None) -> tuple[list[Span], list[Span]]:
-    """Strict matches of a text, and further spans that the classifier takes for personal data."""
+    """Strict matches of a text, and further spans that the classifier takes for personal data; none in a null or empty text."""
     if not text:
         return [], []
     strict = patterned(text)

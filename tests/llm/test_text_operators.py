@@ -263,3 +263,82 @@ def test_packing(docs, nothing):
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 2048 and len(ends) <= -(-sum(w[3] for w in want) // 2048) + 1
     assert packing.packed_pieces(nothing).count() == 0
+
+
+def test_captures_are_judged_at_their_fetch_time(spark):
+    """Invented list entries and captures, against a plain look-up of the latest entry."""
+    r, names = random.Random(8), ["bad.example", "a.bad.example", "other.example"]
+    at = lambda: dt.datetime(2024, 1, r.randint(1, 4), r.randint(0, 5), r.choice([0, 30]))
+    entries = [(r.choice(["bad.example", "a.bad.example.", " OTHER.example", None]), r.choice(["block", "allow", "none"]), r.choice([at(), at(), None])) for _ in range(40)]
+    captures = [(i, r.choice([f"http://{n}./x" for n in names] + [f"https://b.{n}" for n in names] + ["no address", None]), r.choice([at(), at(), at(), None]), "old") for i in range(300)]
+    power = {"none": 0, "block": 1, "allow": 2}
+
+    def plain(url, time):
+        found = re.match(r"https?://([^/]+?)\.?(/|$)", url or "")
+        verdict = (0, None, "none")
+        for name in names:
+            if found and time and ("." + found[1]).endswith("." + name):
+                own = [(t, power[v], v) for d, v, t in entries if d and t and d.strip(" .").lower() == name and t <= time]
+                if own and max(own)[2] != "none":
+                    verdict = max(verdict, (len(name), name, max(own)[2]))
+        return verdict[2] == "block", verdict[1]
+
+    got = url_filter.judge_captures(spark.createDataFrame(captures, "id int, url string, fetched_at timestamp, blocked string"),
+                                    spark.createDataFrame(entries, "domain string, verdict string, listed_on timestamp"))
+    assert got.columns == ["id", "url", "fetched_at", "blocked", "entry_domain"]
+    assert {x.id: (x.blocked, x.entry_domain) for x in got.collect()} == {i: plain(u, t) for i, u, t, _ in captures}
+
+
+def test_batches_that_end_in_short_texts(spark):
+    """8,192 texts fill a batch, which leaves one of two words for the next."""
+    passage = sentence(1, 12)
+    df = spark.createDataFrame([(i, passage if i < 3 else None) for i in range(8192)] + [(9000, "hello there")], "doc_id long, text string").coalesce(1)
+    assert near_duplicates.duplicate_groups(df).where("class_id = 0").count() == 3
+    items = spark.createDataFrame([("a", passage), ("b", "hello there")], "item_id string, text string")
+    assert decontaminate.contamination(df, items).where("n_hit > 0").count() == 4
+
+
+def test_equal_texts_without_words_are_copies(spark):
+    df = spark.createDataFrame([(1, "***"), (2, "***"), (3, "* * *"), (4, None), (5, None), (6, "")], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.duplicate_groups(df).collect()} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 5, 6: 6}
+
+
+def test_lines_count_whatever_white_space_surrounds_them(spark):
+    ends = ["\n", "\r\n", " \n\t", "\t\r\n "]
+    texts = [f"{sentence(i, 30)}{ends[i % 4]}All rights are kept by\tnobody{ends[i % 4]}" for i in range(32)]
+    df = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r.n_shared_words for r in quality.judge_documents(df).collect()} == {6}
+
+
+def test_keys_of_letters_only_are_found(spark):
+    """Random strings stand for credentials; labelled ones have small and capital letters and digits."""
+    r = random.Random(6)
+    made = lambda n, chars: "".join(r.choices(chars, k=n))
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = ["internationalisation", "responsibilities", "Geschwindigkeitsbegrenzung", "characteristically", "unwahrscheinlicherweise", "extraordinaire"]
+    texts = [f'password: "{made(r.choice([12, 20]), letters + "0123456789")}" {r.choice(words)} {sentence(i, 9)}' for i in range(400)]
+    formats = secrets.learn_formats(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    found = lambda token: bool(secrets.find_secrets(f"a {token} b", formats)[1])
+    assert np.mean([found(made(20, letters)) for _ in range(200)]) > 0.9 and np.mean([found(made(12, letters + "0123456789")) for _ in range(200)]) > 0.9
+    assert not any(map(found, words))
+
+
+def test_packed_sequences_hold_the_ids(docs, nothing):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(packing.default_tokenizer())
+    parts, places = {}, {}
+    for r in packing.packed_sequences(docs.where("doc_id <> 5 AND doc_id <> 2")).collect():
+        parts.setdefault(r.doc_id, {})[r.start] = np.frombuffer(r.ids, "<u4").tolist()
+        places.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    texts = {i: t for i, t, *_ in rows() if i not in (2, 5, None)}
+    assert {i: sum((p[k] for k in sorted(p)), []) for i, p in parts.items()} == {i: whole.encode(t or "", add_special_tokens=False).ids + [0] for i, t in texts.items()}
+    for filled in places.values():
+        end = 0
+        for offset, length in sorted(filled):
+            assert offset == end
+            end += length
+        assert end <= 2048
+    assert packing.packed_sequences(nothing).count() == 0
