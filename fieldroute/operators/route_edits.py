@@ -4,7 +4,8 @@ An edit depends on the state the previous edit left, so requests are applied in
 order; but edits of different reps or months never interact. The plans and the
 requests are therefore co-grouped by (rep, month) and each group replays its own
 requests in a small pandas function: one group is one rep's month of plans,
-however large the tables grow.
+however large the tables grow. Saves and clears set whole days, so on their own
+they need no replay: the last one that took effect decides each day.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -109,6 +110,37 @@ def apply_requests(stops: DataFrame, requests: DataFrame, actions: tuple[str, ..
     return s.groupBy("rep_id", "month").cogroup(r.groupBy("rep_id", "month")).applyInPandas(_replay, out_schema)
 
 
+def replace_days(stops: DataFrame, requests: DataFrame, actions: tuple[str, ...] = ("save", "clear_day", "clear_month")) -> DataFrame:
+    """The plans after the save and clear requests of the given actions: the same as :func:`apply_requests`, by joins.
+
+    Each day holds what its last effective save or clear left, or its saved plan if there was none. An automatic save
+    without stops has no effect; a month clear counts for every day of the month.
+    """
+    r = normalized_requests(requests, actions).withColumn("month", F.coalesce(_month_of(), F.col("month")))
+    r = r.filter(~((F.col("action") == "save") & (F.size("save_customers") == 0) & F.col("auto_save")))
+    at = F.struct(F.col("requested_at").isNull().alias("undated"), "requested_at", "request_id").alias("at")
+    saved = F.when(F.col("action") == "save", F.arrays_zip("save_customers", "save_stores")).alias("stops")
+    days = (r.filter((F.col("action") != "clear_month") & F.col("day").isNotNull())
+            .groupBy("rep_id", "day").agg(F.max_by(F.struct(at, saved), at).alias("set")))
+    months = r.filter(F.col("action") == "clear_month").groupBy("rep_id", "month").agg(F.max(at).alias("cleared"))
+
+    def on(left, right, column):
+        return left["rep_id"].eqNullSafe(right["rep_id"]) & (left[column] == right[column])
+
+    s = stops.select(F.trim("rep_id").alias("rep_id"), "day", "position", F.trim("customer_id").alias("customer_id"),
+                     F.trim("store_id").alias("store_id")).filter(F.col("day").isNotNull()).withColumn("month", _month_of())
+    kept = s.join(days, on(s, days, "day"), "left_anti").join(months, on(s, months, "month"), "left_anti")
+    # One day's stops of one rep are a bounded group.
+    place = F.row_number().over(Window.partitionBy("rep_id", "day").orderBy(F.col("position").asc_nulls_last(), "customer_id", "store_id"))
+    kept = kept.select("rep_id", "day", place.alias("position"), "customer_id", "store_id")
+
+    days = days.withColumn("month", _month_of())
+    standing = days.join(months, on(days, months, "month"), "left").filter(F.col("cleared").isNull() | (F.col("set.at") > F.col("cleared")))
+    new = standing.select(days["rep_id"], "day", F.posexplode("set.stops").alias("place", "stop"))
+    return kept.unionByName(new.select("rep_id", "day", (F.col("place") + 1).alias("position"), F.col("stop.save_customers").alias("customer_id"),
+                                       F.col("stop.save_stores").alias("store_id")))
+
+
 # The pandas functions above run on executors; ship them by value so executors do not
 # need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

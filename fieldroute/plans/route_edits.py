@@ -53,9 +53,11 @@ def route_move(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def route_save_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plans after only the save requests."""
-    return _apply(spark, base_dir, ("save",))
+    t = Tables(spark, base_dir)
+    return RE.replace_days(t.route_stops, t.route_requests, ("save",))
 
 
 def route_clear(spark: SparkSession, base_dir: str) -> DataFrame:
     """Plans after only the day and month clear requests."""
-    return _apply(spark, base_dir, ("clear_day", "clear_month"))
+    t = Tables(spark, base_dir)
+    return RE.replace_days(t.route_stops, t.route_requests, ("clear_day", "clear_month"))

@@ -5,8 +5,10 @@ import datetime as dt
 import pyarrow.parquet as pq
 import pytest
 
+from fieldroute.operators import route_edits as RE
 from fieldroute.operators.route_edits import apply_requests
 from fieldroute.plans import route_edits
+from fieldroute.sources.tables import Tables
 
 
 def list_model(stops, requests, actions):
@@ -98,3 +100,13 @@ def test_small_edit_sequences(spark):
     reqs = spark.createDataFrame(rows, schema)
     got = [tuple(r) for r in apply_requests(stops, reqs).orderBy("day", "position").collect()]
     assert got == [("R1", d, 1, "B", "0001"), ("R1", d, 2, "A", "0001"), ("R1", d, 3, "D", "0002")]
+
+
+@pytest.mark.parametrize("actions", [("save",), ("clear_day", "clear_month"), ("save", "clear_day", "clear_month")])
+def test_saves_and_clears_need_no_replay(spark, sf_dir, odd_dir, actions):
+    for base in (sf_dir, odd_dir):
+        t = Tables(spark, base)
+        joined = RE.replace_days(t.route_stops, t.route_requests, actions)
+        rows = lambda df: sorted(map(tuple, df.select(*RE.STOP_COLUMNS).collect()), key=repr)
+        assert rows(joined) == rows(RE.apply_requests(t.route_stops, t.route_requests, actions))
+        assert "Pandas" not in joined._jdf.queryExecution().executedPlan().toString()
