@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fieldroute.llm.common import KEY, row_key
+from fieldroute.llm.common import KEY, row_key, stored
 from fieldroute.session import materialize
 
 WINDOW = 5
@@ -90,9 +90,10 @@ def judge_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     common = (lines.select(*by_host, "line", "_content").distinct().groupBy(*by_host, "line").agg(F.count("*").alias("holders"))
               .where(F.col("holders") >= min_documents).join(documents, by_host)
               .where(F.col("holders") > max_share * F.col("documents")).select(*by_host, "line"))
-    # A boilerplate line is by nature a hot key, so its rows are dealt over several salts.
+    # A boilerplate line is by nature a hot key, so its rows are dealt over several salts. The lines are few; written
+    # first, their size is known and Spark needn't shuffle all other lines to meet them while they are small.
     salts = 16
-    common = common.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    common = stored(common).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     shared = (lines.withColumn("_salt", F.pmod(F.col("_row"), F.lit(salts)).cast("int"))
               .join(common, [*by_host, "line", "_salt"]).groupBy("_row")
               .agg(F.sum("words").alias("n_shared_words"), F.sort_array(F.collect_set("line")).alias("shared_lines")))
