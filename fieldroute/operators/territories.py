@@ -27,12 +27,14 @@ def rep_regions(directory: DataFrame, profiles: DataFrame) -> DataFrame:
         "rep_id", "territory", "territory_key", "region")
 
 
-def visible_territories(reps_with_region: DataFrame, viewers: DataFrame) -> DataFrame:
+def visible_territories(reps_with_region: DataFrame, viewers: DataFrame, parts: int = 64) -> DataFrame:
     """(viewer, rep) pairs each viewer may see.
 
     Every viewer gets one scope key and every rep offers the three keys it can be
     seen through (everyone, its region, its code), so the entitlement is a single
-    equi-join instead of a condition evaluated over all viewer and rep pairs.
+    equi-join instead of a condition evaluated over all viewer and rep pairs. All
+    reps share the key for everyone, and many share a region, so such keys are split into ``parts``
+    by rep: a viewer looks in each part, and no task meets all reps of a key.
     """
     v = viewers.select("viewer_id", "role", F.col("region").alias("viewer_region"),
                        F.trim("rep_id").alias("viewer_rep"))
@@ -41,12 +43,17 @@ def visible_territories(reps_with_region: DataFrame, viewers: DataFrame) -> Data
                    F.concat(F.lit("region:"), F.col("viewer_region")))
              .when((F.col("role") == "rep") & F.col("viewer_rep").isNotNull(),
                    F.concat(F.lit("rep:"), F.col("viewer_rep"))))
-    v = v.withColumn("scope", scope).filter(F.col("scope").isNotNull())
-    offered = F.array(F.lit("*"), F.when(F.col("region").isNotNull(), F.concat(F.lit("region:"), F.col("region"))),
-                      F.concat(F.lit("rep:"), F.col("rep_id")))
-    r = reps_with_region.select("rep_id", "territory", "region", F.explode(offered).alias("scope")) \
-        .filter(F.col("scope").isNotNull())
-    return v.join(r, "scope", "inner").select("viewer_id", "role", "rep_id", "territory", "region")
+    every_part = F.when(F.col("role") == "rep", F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(parts - 1)))
+    v = v.withColumn("scope", scope).filter(F.col("scope").isNotNull()).withColumn("part", F.explode(every_part))
+    part = F.pmod(F.hash("rep_id"), F.lit(parts))
+
+    def offer(key, in_part):
+        return F.struct(key.alias("scope"), in_part.alias("part"))
+
+    offered = F.array(offer(F.lit("*"), part), offer(F.concat(F.lit("region:"), F.col("region")), part),
+                      offer(F.concat(F.lit("rep:"), F.col("rep_id")), F.lit(0)))
+    r = reps_with_region.select("rep_id", "territory", "region", F.inline(offered)).filter(F.col("scope").isNotNull())
+    return v.join(r, ["scope", "part"], "inner").select("viewer_id", "role", "rep_id", "territory", "region")
 
 
 def territory_summary(visible: DataFrame, directory: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 Headers and lines are joined as two streams with no watermark: a line may arrive
 before or after its header, however late, and still meet it. Only rows that can
 matter are kept in the join state (live branch-01 headers dated in the activity
-window, live invoiced lines), and distinct customers are emitted once each.
+window, orders with a live invoiced line). Repeats are dropped before the join, so
+state grows with orders, not with their lines, and distinct customers are emitted
+once each.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ def active_customer_stream(headers: DataFrame, lines: DataFrame, as_of, days: in
     """Streaming plan: distinct customers with an invoiced live line on a live header in the window."""
     start, end = O.window_bounds(as_of, days=days)
     h = O.live_headers(headers).filter(F.col("order_day").between(start, end)).select("branch", "order_id", *KEY)
-    ln = O.invoiced_lines(lines).select("branch", "order_id")
+    h = h.dropDuplicates()
+    ln = O.invoiced_lines(lines).select("branch", "order_id").dropDuplicates()
     return h.join(ln, ["branch", "order_id"], "inner").select(*KEY).dropDuplicates(KEY)
 
 

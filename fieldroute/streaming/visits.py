@@ -3,7 +3,9 @@
 The running aggregate keeps one sum and one count of minutes per customer key in
 Spark's state store; each micro-batch emits the keys it changed, with their new
 totals, and those are merged into the stored result. Totals are absolute, so a
-batch replayed after a restart merges to the same result.
+batch replayed after a restart merges to the same result. All visited customers are
+kept; the published portfolio is applied when the result is read, so a customer who
+enters the portfolio later has all its visits.
 """
 
 from __future__ import annotations
@@ -27,10 +29,8 @@ def visit_stream_service_time(spark: SparkSession, base_dir: str, as_of=DEFAULT_
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Consumes the visit rows available now and returns the service time of each published customer."""
     root = state_dir(spark, "visit_stream_service_time", state)
-    keys = build_portfolio(Tables(spark, base_dir), as_of, ranked=False) \
-        .select(customer_key().alias("customer_key")).distinct()
     rows = table_stream(spark, visits_source or table_glob(base_dir, "visit_log"), "visit_log", max_files_per_trigger)
-    usable = V.usable_visits(V.ingest_visits(rows)).join(keys, "customer_key", "left_semi")
+    usable = V.usable_visits(V.ingest_visits(rows))
     totals = usable.groupBy("customer_key").agg(F.sum(whole_microseconds("minutes")).alias("total_micros"),
                                                 F.count(F.lit(1)).alias("visit_count"))
     results = f"{root}/results"
@@ -46,10 +46,12 @@ def visit_stream_service_time(spark: SparkSession, base_dir: str, as_of=DEFAULT_
         mark_current(spark, results, version, {"batch_id": batch_id})
 
     run_available(totals.writeStream.outputMode("update").foreachBatch(merge_batch), f"{root}/checkpoint")
-    return read_service_times(spark, results)
+    published = build_portfolio(Tables(spark, base_dir), as_of, ranked=False).select(customer_key().alias("customer_key"))
+    return read_service_times(spark, results).join(published, "customer_key", "left_semi")
 
 
 def read_service_times(spark: SparkSession, results: str) -> DataFrame:
+    """Mean minutes and number of usable visits of every customer seen so far."""
     version = current_version(spark, results)
     if version is None:
         return spark.createDataFrame([], "customer_key string, minutes int, visit_count long")

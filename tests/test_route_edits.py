@@ -8,7 +8,7 @@ import pytest
 from fieldroute.operators import route_edits as RE
 from fieldroute.operators.route_edits import apply_requests
 from fieldroute.plans import route_edits
-from fieldroute.sources.tables import Tables
+from fieldroute.sources.tables import SCHEMAS, Tables
 
 
 def list_model(stops, requests, actions):
@@ -110,3 +110,26 @@ def test_saves_and_clears_need_no_replay(spark, sf_dir, odd_dir, actions):
         rows = lambda df: sorted(map(tuple, df.select(*RE.STOP_COLUMNS).collect()), key=repr)
         assert rows(joined) == rows(RE.apply_requests(t.route_stops, t.route_requests, actions))
         assert "Pandas" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_edits_run_without_python(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    plan = apply_requests(t.route_stops, t.route_requests)._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan
+
+
+def test_month_clears_void_earlier_edits_only(spark):
+    d, other = dt.date(2026, 7, 6), dt.date(2026, 8, 3)
+    stops = spark.createDataFrame([("R1", d, 1, "A", "0001"), ("R1", other, 1, "A", "0001"), (None, d, None, "Z", None)],
+                                  "rep_id string, day date, position int, customer_id string, store_id string")
+    t = [dt.datetime(2026, 7, 1, 8, m) for m in range(4)]
+    blank = dict.fromkeys(["month", "customer_id", "store_id", "position", "from_position", "to_position", "stops"])
+    edits = [dict(request_id=1, action="toggle", day=d, customer_id="B", store_id="0001", requested_at=t[0]),
+             dict(request_id=2, action="clear_month", day=None, month="2026-07", requested_at=t[1]),
+             dict(request_id=3, action="toggle", day=d, customer_id="C", store_id="0001", requested_at=t[2]),
+             dict(request_id=4, action="move", day=other, from_position=1, to_position=2, requested_at=None)]
+    names = SCHEMAS["route_requests"].fieldNames()
+    rows = [tuple({**blank, "rep_id": "R1", "auto_save": None, **e}[n] for n in names) for e in edits]
+    got = apply_requests(stops, spark.createDataFrame(rows, SCHEMAS["route_requests"])).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(
+        [("R1", d, 1, "C", "0001"), ("R1", other, 1, "A", "0001"), (None, d, 1, "Z", None)], key=repr)
