@@ -160,6 +160,26 @@ def metrics_and_owner(totals: DataFrame, as_of, days: int = ACTIVE_DAYS) -> Data
                       F.col("_o.order_date").alias("owner_order_date"), *METRIC_COLUMNS)
 
 
+def uninvoiced_orders(headers: DataFrame, lines: DataFrame, as_of) -> DataFrame:
+    """Orders dated up to ``as_of`` with live lines that have no invoice yet: open lines and value, invoiced lines and age.
+
+    Lines are reduced to one row per order number before they meet the headers, so a
+    line counts once for each header of its number.
+    """
+    is_open = is_blank("invoice_id")
+    ln = normalized_lines(lines).filter((F.col("deleted") == "") & (F.col("branch") == ORDER_BRANCH))
+    per_number = ln.groupBy("order_id").agg(
+        F.count_if(is_open).alias("open_lines"), F.sum(F.when(is_open, F.col("amount"))).alias("open_value"),
+        F.count_if(~is_open).alias("invoiced_lines")).filter("open_lines > 0")
+    end = F.lit(as_date(as_of))
+    h = live_headers(headers).filter(F.col("order_day") <= end).select("order_id", *KEY, "rep_id", "order_day")
+    orders = h.join(per_number, "order_id").groupBy(*KEY, "order_id", "rep_id").agg(
+        F.max("order_day").alias("order_date"), F.sum("open_lines").alias("open_lines"),
+        F.coalesce(F.sum("open_value"), F.lit(0)).cast("decimal(28,2)").alias("open_value"),
+        F.sum("invoiced_lines").alias("invoiced_lines"))
+    return orders.withColumn("age_days", F.datediff(end, "order_date"))
+
+
 def active_customers(items: DataFrame, as_of, days: int = ACTIVE_DAYS) -> DataFrame:
     """Distinct customers with an invoiced item dated in the ``days`` up to ``as_of``."""
     start, end = window_bounds(as_of, days=days)

@@ -42,6 +42,12 @@ def latest_owner(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     return O.latest_owner(order_totals(spark, base_dir, as_of), as_of)
 
 
+def uninvoiced_orders(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Orders still waiting for an invoice on some line, with open value and age, for reps to chase."""
+    t = Tables(spark, base_dir)
+    return O.uninvoiced_orders(t.order_headers, t.order_lines, as_of)
+
+
 def customer_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invoiced revenue, orders and distinct products per customer and calendar month, whole history."""
     t = Tables(spark, base_dir)

@@ -643,3 +643,63 @@ SELECT coalesce(a.customer_id, b.customer_id) AS customer_id, coalesce(a.store_i
        b.rep_before, a.rep_after
 FROM before b FULL OUTER JOIN after a ON a.customer_id = b.customer_id AND a.store_id = b.store_id
 WHERE b.rep_before IS NULL OR a.rep_after IS NULL OR a.rep_after <> b.rep_before"""
+
+UNINVOICED_ORDERS_SQL = f"""
+WITH j AS (
+  SELECT trim(h.customer_id) AS customer_id, trim(h.store_id) AS store_id, trim(h.order_id) AS order_id, trim(h.rep_id) AS rep_id,
+         CAST(try_strptime(trim(h.order_date), '%Y%m%d') AS DATE) AS day, l.amount, coalesce(trim(l.invoice_id), '') = '' AS is_open
+  FROM order_headers h JOIN order_lines l ON trim(h.branch) = trim(l.branch) AND trim(h.order_id) = trim(l.order_id)
+  WHERE trim(h.deleted) = '' AND trim(l.deleted) = '' AND trim(h.branch) = '01' AND regexp_full_match(trim(h.order_date), '[0-9]{{8}}'))
+SELECT customer_id, store_id, order_id, rep_id, max(day) AS order_date, count(*) FILTER (is_open) AS open_lines,
+       CAST(coalesce(sum(amount) FILTER (is_open), 0) AS DECIMAL(28,2)) AS open_value, count(*) FILTER (NOT is_open) AS invoiced_lines,
+       {AS_OF} - max(day) AS age_days
+FROM j WHERE day <= {AS_OF} GROUP BY customer_id, store_id, order_id, rep_id HAVING open_lines > 0"""
+
+SUGGESTED_ORDERS_SQL = "WITH " + _PORTFOLIO + f""",
+bought AS (
+  SELECT customer_id, store_id, product_id, count(DISTINCT order_date) AS purchase_days, max(order_date) AS last_purchase,
+         max(order_date) - min(order_date) AS span, CAST(coalesce(sum(quantity), 0) * 100 AS HUGEINT) AS hundredths
+  FROM items WHERE coalesce(amount, 0) >= 0 GROUP BY ALL HAVING purchase_days >= 3),
+due AS (
+  SELECT *, last_purchase + CAST((2 * span + purchase_days - 1) // (2 * (purchase_days - 1)) AS INTEGER) AS due_date
+  FROM bought WHERE product_id IN (SELECT trim(product_id) FROM product_master WHERE trim(deleted) = '' AND trim(branch) = ''))
+SELECT o.rep_id, customer_id, store_id, product_id, purchase_days, last_purchase, span / (purchase_days - 1) AS interval_days, due_date,
+       CAST(CAST(sign(hundredths) * ((2 * abs(hundredths) + purchase_days) // (2 * purchase_days)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2))
+         AS usual_quantity,
+       row_number() OVER (PARTITION BY customer_id, store_id ORDER BY due_date, product_id) AS rank
+FROM due JOIN (SELECT DISTINCT customer_id, store_id, rep_id FROM portfolio) o USING (customer_id, store_id)
+WHERE due_date <= {AS_OF} + 7"""
+
+_MADE_VISITS = """
+made AS (
+  SELECT visit_id, trim(rep_id) AS rep_id, trim(customer_id) AS customer_id, trim(store_id) AS store_id, started_at, finished_at
+  FROM field_visits WHERE upper(trim(status)) IN ('F', 'R'))"""
+
+VISIT_RESULTS_BY_REP_SQL = "WITH " + _ITEMS + "," + _MADE_VISITS + """,
+v AS (
+  SELECT *, date_diff('microsecond', started_at, finished_at) AS lasted,
+         (SELECT sum(amount) FROM visit_sales s WHERE s.visit_id = made.visit_id) AS spot,
+         EXISTS (SELECT 1 FROM all_items i WHERE i.customer_id = made.customer_id AND i.store_id = made.store_id
+                 AND i.order_date BETWEEN CAST(started_at AS DATE) AND CAST(started_at AS DATE) + 7) AS followed
+  FROM made)
+SELECT rep_id, strftime(started_at, '%Y-%m') AS month, count(*) AS visits, count(DISTINCT (customer_id, store_id)) AS customers,
+       coalesce(sum(lasted) FILTER (lasted BETWEEN 300000000 AND 10800000000), 0) / 60000000 AS minutes,
+       CAST(coalesce(sum(spot), 0) AS DECIMAL(28,2)) AS spot_value, count(*) FILTER (followed) AS followed
+FROM v GROUP BY ALL"""
+
+CONFLICTING_VISITS_SQL = "WITH " + _MADE_VISITS + ", quality AS (" + COORDINATE_QUALITY_SQL + """),
+places AS (
+  SELECT customer_id, store_id, arg_min(lat, recno) AS lat, arg_min(lon, recno) AS lon
+  FROM quality WHERE status IN ('ok', 'comma') GROUP BY ALL),
+located AS (
+  SELECT made.*, radians(lat) AS lat, radians(lon) AS lon FROM made LEFT JOIN places USING (customer_id, store_id) WHERE finished_at >= started_at),
+pairs AS (
+  SELECT *, lag(visit_id) OVER w AS previous_visit_id, lag(customer_id || store_id) OVER w AS previous_customer,
+         date_diff('microsecond', lag(finished_at) OVER w, started_at) / 60000000 AS gap_minutes, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0
+  FROM located WINDOW w AS (PARTITION BY rep_id ORDER BY started_at, visit_id)),
+far AS (
+  SELECT *, CASE WHEN previous_customer = customer_id || store_id THEN 0 ELSE 2 * 6371.0 * asin(least(1.0, sqrt(
+           sin((lat - lat0) / 2) ** 2 + cos(lat) * cos(lat0) * sin((lon - lon0) / 2) ** 2))) END AS km
+  FROM pairs)
+SELECT visit_id, previous_visit_id, rep_id, CASE WHEN gap_minutes < 0 THEN 'overlap' ELSE 'too_far' END AS reason, gap_minutes, km
+FROM far WHERE gap_minutes < 0 OR km > 120 * gap_minutes / 60"""

@@ -38,6 +38,9 @@ SCHEMAS: dict[str, T.StructType] = {
                               ("product_group", S), ("deleted", S)),
     "visit_log": _schema(("sheet", S), ("rep_name", S), ("visit_date", S), ("check_in", S), ("check_out", S),
                          ("visit_type", S), ("notes", S), ("customer_id", S), ("store_id", S)),
+    "field_visits": _schema(("visit_id", L), ("rep_id", S), ("customer_id", S), ("store_id", S), ("status", S),
+                            ("started_at", TS), ("finished_at", TS)),
+    "visit_sales": _schema(("sale_id", L), ("visit_id", L), ("product_id", S), ("quantity", MONEY), ("amount", MONEY)),
     "route_stops": _schema(("rep_id", S), ("day", D), ("position", I), ("customer_id", S), ("store_id", S),
                            ("saved_at", TS)),
     "route_requests": _schema(("request_id", L), ("rep_id", S), ("action", S), ("day", D), ("month", S),
