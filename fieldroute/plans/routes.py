@@ -11,12 +11,14 @@ from pyspark.sql import types as T
 from fieldroute import DEFAULT_AS_OF
 from fieldroute.functions.columns import customer_key, month_key
 from fieldroute.operators import coordinates as CO
+from fieldroute.operators import geo as G
 from fieldroute.operators import portfolio as P
 from fieldroute.operators import routes as RT
 from fieldroute.operators import territories as TR
 from fieldroute.operators import visits as V
 from fieldroute.operators.ranking import rank_within
 from fieldroute.plans.portfolio import DEFAULT_GENERATED_AT, build_portfolio, shared_portfolio
+from fieldroute.session import materialize
 from fieldroute.sources.output import current_version, mark_current, new_version_dir, scratch_dir, write_parquet
 from fieldroute.sources.snapshots import read_snapshot, write_snapshot
 from fieldroute.sources.tables import SCHEMAS, Tables, with_fields
@@ -158,6 +160,26 @@ def draft_month_plan(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, mo
     return RT.draft_month_plan(numbered, month_days)
 
 
+def optimized_month_plan(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF, month: str = "2026-08", max_stops: int = 10,
+                         root: str | None = None) -> DataFrame:
+    """Every rep's month with each mappable customer visited once, on days that keep travel short.
+
+    The plan is stored under ``root`` as saved route stops, a new version that :func:`read_routes` reads.
+    """
+    inputs = RouteInputs(Tables(spark, base_dir), as_of)
+    homes = inputs.homes().select("rep_id", *[F.when(~F.col("home_is_default"), F.col(c)).alias(c) for c in ("home_lat", "home_lon")])
+    days = RT.business_days(spark, [month], inputs.t.holidays).select("day").orderBy("day").collect()  # at most 23
+    numbered = spark.createDataFrame([(i, r["day"]) for i, r in enumerate(days)], "day_number int, day date")
+    plan = materialize(G.plan_month(inputs.points().filter("coordinate_in_range"), homes, numbered, len(days), max_stops))
+    root = root or scratch_dir(spark, "month_plan")
+    version = new_version_dir(root)
+    saved_at = F.lit(as_of).cast("timestamp_ntz").alias("saved_at")
+    stops = plan.select("rep_id", "day", "position", "customer_id", "store_id", saved_at, month_key("day").alias("month"))
+    write_parquet(stops, version, partition_by=["month"])
+    mark_current(spark, root, version)
+    return plan
+
+
 def route_store_write(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Persists the saved plans as a new version partitioned by month, then reports each month.
 
