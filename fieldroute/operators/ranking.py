@@ -40,3 +40,18 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[Column],
     ranked = ordered.join(s, cond, "inner").drop(s["_slice"]).drop(*[f"_g{i}" for i in range(len(group_cols))])
     ranked = ranked.withColumn(name, (F.col("_rid") - F.col("_first") + F.col("_offset") + 1).cast(dtype))
     return ranked.drop("_rid", "_slice", "_first", "_offset")
+
+
+def running_sums(df: DataFrame, group_cols: list[str], bin_col: str, order_cols: list[str], sums: dict[str, str]) -> DataFrame:
+    """Adds sums over a group's rows up to and including each row: ``sums`` maps new columns to the columns they add up.
+
+    Rows are ordered by ``bin_col``, then ``order_cols``. Each bin is summed on its own and starts from the total of the
+    bins before it, so a large group is spread over as many tasks as it has bins.
+    """
+    df = materialize(df)  # read twice below
+    within = Window.partitionBy(*group_cols, bin_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*group_cols).orderBy(bin_col).rowsBetween(Window.unboundedPreceding, -1)
+    bins = df.groupBy(*group_cols, bin_col).agg(*[F.sum(c).alias(f"_{name}") for name, c in sums.items()])
+    bins = bins.select(*group_cols, bin_col, *[F.coalesce(F.sum(f"_{name}").over(before), F.lit(0)).alias(f"_{name}") for name in sums])
+    summed = df.select("*", *[F.sum(c).over(within).alias(name) for name, c in sums.items()]).join(bins, [*group_cols, bin_col])
+    return summed.withColumns({name: F.col(name) + F.col(f"_{name}") for name in sums}).drop(*[f"_{name}" for name in sums])

@@ -57,6 +57,10 @@ class RouteInputs:
     def homes(self) -> DataFrame:
         return TR.rep_home_assignment(self.directory(), self.t.territory_profiles)
 
+    def own_homes(self) -> DataFrame:
+        """Homes of the reps, null where the territory has none on file."""
+        return self.homes().select("rep_id", *[F.when(~F.col("home_is_default"), F.col(c)).alias(c) for c in ("home_lat", "home_lon")])
+
 
 def points(t: Tables, as_of, box: dict | None = None, keep_dropped: bool = False, ranked: bool = False) -> DataFrame:
     return RouteInputs(t, as_of, box, ranked, shared=False).points(keep_dropped)
@@ -167,10 +171,9 @@ def optimized_month_plan(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF
     The plan is stored under ``root`` as saved route stops, a new version that :func:`read_routes` reads.
     """
     inputs = RouteInputs(Tables(spark, base_dir), as_of)
-    homes = inputs.homes().select("rep_id", *[F.when(~F.col("home_is_default"), F.col(c)).alias(c) for c in ("home_lat", "home_lon")])
     days = RT.business_days(spark, [month], inputs.t.holidays).select("day").orderBy("day").collect()  # at most 23
     numbered = spark.createDataFrame([(i, r["day"]) for i, r in enumerate(days)], "day_number int, day date")
-    plan = materialize(G.plan_month(inputs.points().filter("coordinate_in_range"), homes, numbered, len(days), max_stops))
+    plan = materialize(G.plan_month(inputs.points().filter("coordinate_in_range"), inputs.own_homes(), numbered, len(days), max_stops))
     root = root or scratch_dir(spark, "month_plan")
     version = new_version_dir(root)
     saved_at = F.lit(as_of).cast("timestamp_ntz").alias("saved_at")
