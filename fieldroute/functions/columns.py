@@ -133,6 +133,14 @@ def exact_mean(total: ColumnOrName, count: ColumnOrName, scale: int, precision:
         .cast(f"decimal({precision},{scale})")
 
 
+def count_few(c: ColumnOrName) -> Column:
+    """Distinct values of a column that has few, such as months or catalog products.
+
+    They are kept as a set. A second ``count_distinct`` in an aggregation would copy every row instead.
+    """
+    return F.size(F.collect_set(_c(c))).cast("long")
+
+
 def round_half_up_long(x: ColumnOrName) -> Column:
     """Nearest integer with halves toward positive infinity: ``floor(x + 0.5)``."""
     return F.floor(_c(x) + F.lit(0.5)).cast("long")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldroute import DEFAULT_AS_OF
+from fieldroute.functions.columns import count_few
 from fieldroute.operators import orders as O
 from fieldroute.session import materialize
 from fieldroute.sources.tables import Tables
@@ -55,7 +56,7 @@ def customer_monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     return (items.withColumn("month", F.date_format("order_date", "yyyy-MM"))
             .groupBy(*KEY, "month")
             .agg(F.sum("amount").alias("revenue"), F.count_distinct("order_id").alias("order_count"),
-                 F.count_distinct("product_id").alias("distinct_products")))
+                 count_few("product_id").alias("distinct_products")))
 
 
 def monthly_owner_history(spark: SparkSession, base_dir: str, months: list[str] | None = None) -> DataFrame:
@@ -120,10 +121,10 @@ def rep_month_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per selling rep and calendar month over the whole history: invoiced revenue, orders, distinct
     buying customers and distinct products, the sales side of each rep's month (blank rep included)."""
     t = Tables(spark, base_dir)
-    items = O.order_items(t.order_headers, t.order_lines, as_of=None)
-    return (items.withColumn("month", F.date_format("order_date", "yyyy-MM"))
-            .groupBy("rep_id", "month")
-            .agg(F.sum("amount").cast("decimal(28,2)").alias("revenue"),
-                 F.count_distinct("order_id").alias("orders"),
-                 F.count_distinct(*KEY).alias("customers"),
-                 F.count_distinct("product_id").alias("products")))
+    items = O.order_items(t.order_headers, t.order_lines, as_of=None).withColumn("month", F.date_format("order_date", "yyyy-MM"))
+    sold = materialize(items.groupBy("rep_id", "month", *KEY, "order_id", "product_id").agg(F.sum("amount").alias("amount")))
+    by_month = sold.groupBy("rep_id", "month")
+    totals = by_month.agg(F.sum("amount").alias("revenue"), F.count_distinct("order_id").alias("orders"), count_few("product_id").alias("products"))
+    buyers = by_month.agg(F.count_distinct(*KEY).alias("customers"))
+    both = totals.unionByName(buyers, allowMissingColumns=True).groupBy("rep_id", "month")
+    return both.agg(F.max("revenue").cast("decimal(28,2)").alias("revenue"), *[F.max(c).alias(c) for c in ("orders", "customers", "products")])

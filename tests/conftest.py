@@ -11,7 +11,7 @@ def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1; tests need TEST_DATA_DIR set."""
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("TEST_DATA_DIR is not set")
     return root
 
 

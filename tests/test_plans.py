@@ -26,3 +26,8 @@ def test_projection_reaches_the_scan(spark, sf_dir):
     df = orders.invoiced_order_items(spark, sf_dir)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "unit_price" not in plan and "line_no" not in plan
+
+
+def test_several_distinct_counts_copy_no_rows(spark, small_dir):
+    for job in (orders.customer_monthly_revenue, orders.rep_month_sales):
+        assert "Expand" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
