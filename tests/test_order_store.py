@@ -47,6 +47,12 @@ def test_a_year_reads_only_its_months_and_shuffles_nothing(spark, sf_dir, tmp_pa
     assert "PartitionFilters" in plan and "(month#" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0]
 
 
+def test_nothing_is_joined_with_an_empty_store(spark):
+    empty = S.read_parts(spark, "unused", "order_id string, amount long", [])
+    lines = spark.range(10).select(F.col("id").cast("string").alias("order_id"))
+    assert "Join" not in lines.join(empty, "order_id")._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_lines_before_their_header_and_numbers_used_twice(spark, tmp_path):
     """Invented rows: a line that waits for its header, and a second header with the number of an older order."""
     stamp = dt.datetime
